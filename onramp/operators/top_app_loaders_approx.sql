@@ -1,0 +1,4 @@
+-- Ids holding more than one percent of app loads (exact counts).
+WITH c AS (SELECT initiator_id, count(*) AS approx_loads FROM app_loaded WHERE initiator_id IS NOT NULL GROUP BY initiator_id)
+SELECT initiator_id, approx_loads FROM c
+WHERE approx_loads > 0.01 * (SELECT count(*) FROM app_loaded WHERE initiator_id IS NOT NULL)
