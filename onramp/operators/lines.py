@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from onramp.functions import json_kind, json_long, json_string, json_time
 from onramp.functions.jsonline import INTEGER_KINDS
 from onramp.operators.audit import normalize_label
-from onramp.operators.split import APP_LOADED, REGISTERED, parse_lines, read_events, split_events
+from onramp.operators.split import APP_LOADED, REGISTERED, object_lines, parse_lines, read_events, split_events
 from onramp.functions import first_row_key
 
 KEY = "initiator_id"
@@ -55,8 +55,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
 def unknown_event_kinds(lines: DataFrame) -> DataFrame:
     """Event values of JSON-object lines that the split drops, with counts."""
-    objects = parse_lines(lines, "line", ()).where(F.col("obj").isNotNull())
-    events = objects.select(json_string("obj", "event").alias("event"))
+    events = read_events(lines).select("event")
     kept = F.col("event").isin(REGISTERED, APP_LOADED)
     return (
         events.where(F.col("event").isNull() | ~kept)
@@ -96,8 +95,7 @@ def infer_event_schema(lines: DataFrame) -> DataFrame:
     not such integers), 'boolean', 'struct', 'array', else 'string' (all
     strings, mixed kinds, or only nulls). Field names compare exactly.
     """
-    objects = parse_lines(lines, "line", ()).where(F.col("obj").isNotNull())
-    fields = objects.select(F.explode(F.try_variant_get("obj", "$", "map<string,variant>")).alias("field", "value"))
+    fields = object_lines(lines).select(F.explode(F.try_variant_get("obj", "$", "map<string,variant>")).alias("field", "value"))
     kind = F.schema_of_variant("value")
     is_int = kind.isin(*INTEGER_KINDS)
     is_num = is_int | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")

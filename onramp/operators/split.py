@@ -29,6 +29,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     return lines.select(*carried, json_object(F.col(line_col)).alias("obj"))
 
 
+def object_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """`keep` plus `obj` for the lines that are one JSON object, each line
+    parsed once (see `read_events` for why a generator, not a filter)."""
+    parsed = parse_lines(lines, line_col, keep)
+    objs = parsed.select(*keep, F.explode_outer(F.when(F.col("obj").isNotNull(), F.array("obj"))).alias("obj"))
+    return objs.where(F.col("obj").isNotNull())
+
+
 def event_fields(obj: Column | str = "obj") -> list[Column]:
     """The seven event-schema fields of a parsed line, typed, in schema order.
 
@@ -47,9 +55,17 @@ def event_fields(obj: Column | str = "obj") -> list[Column]:
 
 
 def read_events(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every line that is a JSON object, as the seven typed fields plus `keep`."""
-    parsed = parse_lines(lines, line_col, keep)
-    return parsed.where(F.col("obj").isNotNull()).select(*keep, *event_fields())
+    """Every line that is a JSON object, as the seven typed fields plus `keep`.
+
+    The fields are read from the parsed object through a generator rather
+    than a filter: a filter on them would be pushed below the parse and parse
+    each line again, while a generated row cannot be pushed past, so every
+    line is parsed exactly once.
+    """
+    parsed = parse_lines(lines, line_col, keep).select(*keep, "obj", *event_fields())
+    fields = F.struct(*EVENT_FIELDS)
+    events = parsed.select(*keep, F.explode_outer(F.when(F.col("obj").isNotNull(), F.array(fields))).alias("_e"))
+    return events.where(F.col("_e").isNotNull()).select(*keep, "_e.*")
 
 
 def split_events(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
