@@ -328,3 +328,41 @@ def retry_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split rows of the delivered lines, not stored."""
     return split_events(event_lines(spark, data_dir))
+
+
+# ---- building blocks, runnable on their own ----------------------------------------------
+
+
+def dedup_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per registering user: earliest time, channel and event of the
+    earliest row (ties to the smallest channel, NULL last)."""
+    return firsts.dedup_registrations(registrations(spark, data_dir))
+
+
+def first_app_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per loading user: earliest load, device and event of that row."""
+    return firsts.first_app_load(app_loads(spark, data_dir))
+
+
+def user_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """initiator_id, rt, at, week_diff for every registered user."""
+    return users(spark, data_dir)
+
+
+def label_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-user table with its cohort label and same-week 0/1 flag."""
+    return conversion.label_conversions(users(spark, data_dir), week_lag=0)
+
+
+def split_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_registration rows split from the delivered lines, not stored."""
+    from onramp.operators.split import registrations_of
+
+    return registrations_of(split_events(event_lines(spark, data_dir)))
+
+
+def split_app_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """app_loaded rows split from the delivered lines, not stored."""
+    from onramp.operators.split import app_loads_of
+
+    return app_loads_of(split_events(event_lines(spark, data_dir)))
