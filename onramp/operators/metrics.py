@@ -176,7 +176,7 @@ def first_load_device_share(users: DataFrame, app_loads: DataFrame, week_year: s
     from onramp.operators.firsts import first_per_user
 
     first = first_per_user(
-        app_loads.where(F.col(KEY).isNotNull() & F.col("time").isNotNull()), ("device_type",)
+        app_loads.where(F.col(KEY).isNotNull() & F.col("time").isNotNull()), ("device_type",), prereduce=True
     ).select(KEY, "device_type")
     labelled = users.where(F.col(KEY).isNotNull()).select(
         KEY, week_label("rt", week_year).alias("registration_week")
