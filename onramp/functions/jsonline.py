@@ -32,15 +32,17 @@ def json_object(line: Column | str) -> Column:
     """The line's JSON object as VARIANT, or NULL when the line is not one.
 
     The text is wrapped in brackets before parsing, so a value followed by more
-    text no longer parses as one value; the result must then be an array of
-    exactly one element, and that element an object. Blank lines, cut-short
-    JSON, plain text, top-level scalars or arrays and duplicate keys give NULL.
+    text no longer parses as one value; the result must then hold exactly one
+    element, and the line must start (after JSON white space) with '{', which
+    makes that element an object. Blank lines, cut-short JSON, plain text,
+    top-level scalars or arrays and duplicate keys give NULL. Both checks read
+    only the parsed header, never the whole object.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.get(items, 0)
-    is_object = (F.size(items) == 1) & F.schema_of_variant(first).startswith("OBJECT")
-    return F.when(is_object, first)
+    text = _col(line)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one_value = F.variant_get(wrapped, "$[0]", "variant").isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
+    is_object = text.rlike(r"^[ \t\n\r]*\{") & one_value
+    return F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
