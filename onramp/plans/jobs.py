@@ -366,3 +366,30 @@ def split_app_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     from onramp.operators.split import app_loads_of
 
     return app_loads_of(split_events(event_lines(spark, data_dir)))
+
+
+def weekly_conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly same-week summary, computed without storing it."""
+    return metrics.cohort_summary(users(spark, data_dir), week_lag=0)
+
+
+def next_week_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """users, next-week converters and their share, as one row."""
+    return metrics.conversion_rate(users(spark, data_dir), 1, "converted")
+
+
+def next_week_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed headline line, 'Metric: <percent>%', as a one-row table."""
+    return metrics.next_week_conversion_metric(users(spark, data_dir)).select("metric_text")
+
+
+def read_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables stored by day under an extra folder level, then read back
+    from above it with their schemas: the extra level adds no column and the
+    day stays a string."""
+    out = scratch_dir(spark, "read_partitioned_events")
+    write_day_table(registrations(spark, data_dir), f"{out}/user_registration/format=parquet")
+    write_day_table(app_loads(spark, data_dir), f"{out}/app_loaded/format=parquet")
+    regs = tables.read_table(spark, f"{out}/user_registration", USER_REGISTRATION)
+    loads = tables.read_table(spark, f"{out}/app_loaded", APP_LOADED)
+    return audit.tagged_union(regs, loads)
