@@ -20,7 +20,6 @@ KEY = "initiator_id"
 def tagged_union(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:
     """Both stored tables in one frame: table_name, event, time, initiator_id,
     channel, device_type, derived_tstamp_day (the other table's attribute NULL)."""
-    cols = ["event", "time", KEY, "channel", "device_type", "derived_tstamp_day"]
     regs = registrations.select(
         F.lit(REGISTRATIONS).alias("table_name"), "event", "time", KEY, "channel",
         F.lit(None).cast("string").alias("device_type"), "derived_tstamp_day",
@@ -29,7 +28,7 @@ def tagged_union(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:
         F.lit(APP_LOADS).alias("table_name"), "event", "time", KEY,
         F.lit(None).cast("string").alias("channel"), "device_type", "derived_tstamp_day",
     )
-    return regs.unionByName(loads).select("table_name", *cols)
+    return regs.unionByName(loads)
 
 
 def duplicate_registrations(registrations: DataFrame) -> DataFrame:
@@ -244,7 +243,3 @@ def preview_events(app_loads: DataFrame, n: int = 20) -> DataFrame:
     NULLs last), so the preview is the same on every run."""
     order = [F.col(c).asc_nulls_last() for c in ("time", KEY, "device_type", "derived_tstamp_day")]
     return app_loads.orderBy(*order).limit(n)
-
-
-def attribute_of(table_name: str) -> str:
-    return TABLE_ATTRIBUTE[table_name]

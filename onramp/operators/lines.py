@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onramp.functions import json_kind, json_long, json_string, json_time
+from onramp.functions import json_long, json_string, json_time
 from onramp.functions.jsonline import INTEGER_KINDS
 from onramp.operators.audit import normalize_label
 from onramp.operators.split import APP_LOADED, REGISTERED, object_lines, parse_lines, read_events, split_events

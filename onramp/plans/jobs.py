@@ -10,7 +10,6 @@ spark.checkpoint.dir and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from onramp.operators import approx, audit, conversion, firsts, lines, metrics, stats, survival
 from onramp.operators import propensity

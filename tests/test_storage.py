@@ -9,7 +9,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from onramp.operators.audit import tagged_union
 from onramp.operators.split import split_events
 from onramp.plans import incremental
 from onramp.sources import schemas
