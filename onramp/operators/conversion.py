@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onramp.functions import week_gap
+from onramp.functions import week_gap, week_label
 from onramp.operators.firsts import first_per_user
 
 KEY = "initiator_id"
@@ -50,8 +50,6 @@ def converted(week_lag: int | None) -> F.Column:
 
 def label_conversions(users: DataFrame, week_lag: int | None = 0, week_year: str = "calendar") -> DataFrame:
     """Adds registration_week (see `week_label`) and the 0/1 `is_converted`."""
-    from onramp.functions import week_label
-
     return users.withColumns(
         {
             "registration_week": week_label("rt", week_year),

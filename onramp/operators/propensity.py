@@ -81,12 +81,15 @@ def conversion_propensity_model(registrations: DataFrame, app_loads: DataFrame)
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where(~F.col("held_out")))
-    scored = model.transform(data).select(
-        KEY, "held_out", "label", vector_to_array("probability")[1].alias("probability"), "rawPrediction"
+    try:
+        model = pipeline.fit(data.where(~F.col("held_out")))
+        test = model.transform(data.where(F.col("held_out")))
+        auc = None
+        if test.select("label").distinct().count() == 2:
+            auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
+    finally:
+        data.unpersist()
+    scored = model.transform(propensity_features(registrations, app_loads)).select(
+        KEY, "held_out", "label", vector_to_array("probability")[1].alias("probability")
     )
-    test = scored.where(F.col("held_out"))
-    auc = None
-    if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    return scored.drop("rawPrediction"), auc
+    return scored, auc

@@ -9,6 +9,8 @@ spark.checkpoint.dir and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from onramp.operators import approx, audit, conversion, firsts, lines, metrics, stats, survival
@@ -21,6 +23,8 @@ from onramp.sources.schemas import APP_LOADED, USER_REGISTRATION
 from onramp.sources.writers import registrations_to_json as _to_json
 from onramp.sources.writers import scratch_dir, write_day_table
 
+log = logging.getLogger("onramp.jobs")
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -147,7 +151,7 @@ def channel_conversion_significance(spark: SparkSession, data_dir: str) -> DataF
 def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user scores of the fitted model; the held-out AUC is logged."""
     scores, auc = propensity.conversion_propensity_model(registrations(spark, data_dir), app_loads(spark, data_dir))
-    print(f"held-out ROC AUC: {auc}")
+    log.info("propensity model held-out ROC AUC: %s", auc)
     return scores
 
 
