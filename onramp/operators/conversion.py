@@ -77,3 +77,39 @@ def users_at_week_lag(users: DataFrame, k: int = 1) -> DataFrame:
 def negative_gap_users(users: DataFrame) -> DataFrame:
     """Users whose first load came in a calendar week before registering."""
     return users.where(F.col("week_diff") < 0).select(KEY, "rt", "at", "week_diff")
+
+
+def first_load_after_signup(users: DataFrame, app_loads: DataFrame) -> DataFrame:
+    """Adds `at_after`, the first load at or after rt, and `week_diff_after`.
+
+    Loads on later days need only each day's earliest load, so loads are
+    first reduced to one row per user and UTC day; only the signup day's own
+    loads are joined row by row, on (user, day). A very active user therefore
+    brings one row per active day plus one day of loads, never all its rows.
+    """
+    from onramp.functions import utc_date
+
+    loads = app_loads.where(F.col(KEY).isNotNull() & F.col("time").isNotNull()).select(
+        KEY, "time", utc_date("time").alias("day")
+    )
+    signups = users.where(F.col(KEY).isNotNull() & F.col("rt").isNotNull()).select(
+        KEY, "rt", utc_date("rt").alias("rt_day")
+    )
+    daily = loads.groupBy(KEY, "day").agg(F.min("time").alias("day_first"))
+    later = (
+        daily.join(signups, KEY)
+        .where(F.col("day") > F.col("rt_day"))
+        .groupBy(KEY)
+        .agg(F.min("day_first").alias("later_first"))
+    )
+    same_day = (
+        loads.join(signups, (loads[KEY] == signups[KEY]) & (loads["day"] == signups["rt_day"]))
+        .where(F.col("time") >= F.col("rt"))
+        .groupBy(loads[KEY])
+        .agg(F.min("time").alias("same_first"))
+    )
+    firsts = later.join(same_day, KEY, "full_outer").select(
+        KEY, F.least("same_first", "later_first").alias("at_after")
+    )
+    out = users.join(firsts, KEY, "left")
+    return out.withColumn("week_diff_after", week_gap("at_after", "rt"))

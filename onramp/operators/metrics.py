@@ -186,3 +186,21 @@ def first_load_device_share(users: DataFrame, app_loads: DataFrame, week_year: s
     )
     week_total = F.sum("users").over(Window.partitionBy("registration_week"))
     return counts.withColumn("share", F.col("users") / week_total)
+
+
+def weekly_conversion_after_signup(users: DataFrame, app_loads: DataFrame, week_year: str = "calendar") -> DataFrame:
+    """Per registration week: users, those whose first load at or after
+    signing up falls in the signup week, and the whole percent. Loads before
+    registering (guest use) are ignored, unlike the stored report."""
+    from onramp.operators.conversion import first_load_after_signup
+
+    after = first_load_after_signup(users, app_loads).drop("week_diff").withColumnRenamed("week_diff_after", "week_diff")
+    return cohort_summary(after.drop("at").withColumnRenamed("at_after", "at"), 0, week_year)
+
+
+def conversion_by_normalized_channel(users: DataFrame) -> DataFrame:
+    """channel_conversion_breakdown with channels folded by case and blanks,
+    so 'Invite', ' invite' and 'invite' form one segment."""
+    from onramp.operators.audit import normalize_label
+
+    return channel_conversion_breakdown(users.withColumn("channel", normalize_label("channel")))

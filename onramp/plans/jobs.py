@@ -396,3 +396,13 @@ def read_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     regs = tables.read_table(spark, f"{out}/user_registration", USER_REGISTRATION)
     loads = tables.read_table(spark, f"{out}/app_loaded", APP_LOADED)
     return audit.tagged_union(regs, loads)
+
+
+def weekly_conversion_after_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly same-week report counting only loads at or after signup."""
+    return metrics.weekly_conversion_after_signup(users(spark, data_dir), app_loads(spark, data_dir))
+
+
+def conversion_by_normalized_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and conversion rates per case- and blank-folded channel."""
+    return metrics.conversion_by_normalized_channel(users(spark, data_dir, True))

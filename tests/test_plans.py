@@ -19,6 +19,7 @@ CORE = [
     "registration_channel_conflicts", "loads_without_registration", "split_lines", "validate_event_lines",
     "distinct_raw_events", "late_arrival_profile", "reconcile_file_line_counts", "retry_file_check",
     "infer_event_schema", "time_to_first_load_quantiles", "weekly_registered_users_approx", "first_events_with_day",
+    "weekly_conversion_after_signup", "conversion_by_normalized_channel",
 ]
 
 
