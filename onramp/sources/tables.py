@@ -42,7 +42,7 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw JSON Lines files as (source_file, line) rows, one per text line.
 
-    The text is kept whole so that the split can judge each line itself; see
+    The text is kept whole so that the split can check each line itself; see
     `onramp.operators.split`. Files are split across tasks by size.
     """
     return spark.read.text(path).select(
