@@ -21,6 +21,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """As `read_table`, but a table folder that was never created (a
+    partitioned write of no rows makes none) reads as an empty table."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_registrations(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.USER_REGISTRATION)
 

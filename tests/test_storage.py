@@ -132,3 +132,20 @@ def test_cohorts_changed_by_batch_rewrites_changed_weeks_only(spark, deliveries)
     changes = incremental.cohorts_changed_by_batch(spark, regs, loads, df, f"{out}/summary", f"{out}/work").collect()
     assert [(r.registration_week, r.before_registered, r.after_registered) for r in changes] == [("2024-40", 1, 3)]
     assert [tuple(r) for r in read_weekly_summary(spark, f"{out}/summary").collect()] == [("2024-40", 3, 2, 67)]
+
+
+def test_a_week_that_loses_all_users_disappears_from_the_summary(spark):
+    from onramp.plans.report import read_weekly_summary, run_weekly_report
+
+    # Made-up: user 21 registered in week 41; a late delivery shows an earlier registration in week 40.
+    stored = split_events(lines(spark, ['{"event":"registered","timestamp":"2024-10-08T10:00:00Z","initiator_id":21}']))
+    regs = stored.where("table_name = 'user_registration'").select(*schemas.USER_REGISTRATION.fieldNames())
+    loads = stored.where("table_name = 'app_loaded'").select(*schemas.APP_LOADED.fieldNames())
+    late = lines(spark, ['{"event":"registered","timestamp":"2024-09-30T10:00:00Z","initiator_id":21}'], "raw/late.jsonl")
+    out = fresh()
+    run_weekly_report(spark, regs, loads, f"{out}/summary")
+    changes = incremental.cohorts_changed_by_batch(spark, regs, loads, late, f"{out}/summary", f"{out}/work").collect()
+    assert sorted((r.registration_week, r.before_registered, r.after_registered) for r in changes) == [
+        ("2024-40", None, 1), ("2024-41", 1, None)
+    ]
+    assert [tuple(r) for r in read_weekly_summary(spark, f"{out}/summary").collect()] == [("2024-40", 1, 0, 0)]
