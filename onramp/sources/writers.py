@@ -80,10 +80,11 @@ def registrations_to_json(registrations: DataFrame) -> DataFrame:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's tables under the shared folder that
-    the session names in spark.checkpoint.dir (executors must all reach it)."""
+    the session names in spark.checkpoint.dir, or the context's checkpoint
+    folder (executors must all reach it)."""
     import uuid
 
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return f"{base.rstrip('/')}/onramp/{name}-{uuid.uuid4().hex}"
