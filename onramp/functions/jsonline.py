@@ -28,20 +28,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Appended after the line as a second array element: a string holding one
+# NUL character. A line can only spell NUL as the escape \u0000, so unless it
+# contains that escape, the sentinel is found in second place only when the
+# parse ran to the very end of the text.
+SENTINEL = "\u0000"
+
+
 def json_object(line: Column | str) -> Column:
     """The line's JSON object as VARIANT, or NULL when the line is not one.
 
-    The text is wrapped in brackets before parsing, so a value followed by more
-    text no longer parses as one value; the result must then hold exactly one
-    element, and the line must start (after JSON white space) with '{', which
-    makes that element an object. Blank lines, cut-short JSON, plain text,
-    top-level scalars or arrays and duplicate keys give NULL. Both checks read
-    only the parsed header, never the whole object.
+    The text is parsed as `[<line>,"<NUL>"]`. Spark's parser stops after the
+    first complete value, so a line with trailing text would otherwise pass;
+    requiring the sentinel as the second and last element rules that out. The
+    line must also start (after JSON white space) with '{', which makes the
+    first element an object. Blank lines, cut-short JSON, plain text, scalars,
+    arrays, several values and duplicate keys give NULL. The checks read only
+    the array header, never the whole object.
     """
     text = _col(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = F.variant_get(wrapped, "$[0]", "variant").isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    is_object = text.rlike(r"^[ \t\n\r]*\{") & one_value
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0000"]')))
+    ends_with_sentinel = (F.variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL)) & F.variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    is_object = text.rlike(r"^[ \t\n\r]*\{") & ends_with_sentinel
     return F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))
 
 
