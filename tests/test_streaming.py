@@ -86,3 +86,14 @@ def test_first_events_stream_lowers_minimum_on_late_event(spark):
     got = {r.initiator_id: (r.first_registration, r.first_load) for r in stream.read_first_events(spark, out).collect()}
     assert str(got[1][1]) == "2024-10-08 09:00:00"
     assert got[3] == (None, None)
+
+
+def test_state_folds_the_same_with_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 1)
+    out = run_rounds(spark, lambda l, o, c: stream.stream_weekly_conversion(spark, l, o, c))
+    split = all_split(spark)
+    expected = cohort_summary(user_conversions(registrations_of(split), app_loads_of(split)))
+    assert_same_rows(stream.read_weekly_conversion(spark, out).collect(), expected.collect())
+    import os
+
+    assert os.listdir(f"{out}/users_snapshots")
