@@ -66,13 +66,37 @@ def test_quantiles_meet_the_rank_rule(tables):
             assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
 
 
-def test_heavy_hitters_are_exact(tables):
+def check_heavy_hitters(got: dict, counts: dict, n: int) -> None:
+    """The allowed error: every id above 1% reported, none below 0.5%, each
+    estimate within 0.1% of all rows."""
+    for uid, c in counts.items():
+        if c > 0.01 * n:
+            assert uid in got
+    for uid, est in got.items():
+        assert counts[uid] >= 0.005 * n
+        assert abs(est - counts[uid]) <= 0.001 * n
+
+
+def test_heavy_hitters_meet_the_error_rules(tables):
     _, loads = tables
     rows = loads.where("initiator_id IS NOT NULL")
     n = rows.count()
     counts = {r.initiator_id: r["count"] for r in rows.groupBy("initiator_id").count().collect()}
     got = {r.initiator_id: r.approx_loads for r in approx.top_app_loaders_approx(loads).collect()}
-    assert got == {k: v for k, v in counts.items() if v > 0.01 * n}
+    check_heavy_hitters(got, counts, n)
+    assert got
+
+
+def test_heavy_hitters_with_few_counters_and_a_hot_id(spark):
+    # Made-up loads: id 1 holds a third of all rows, ids 2 and 3 about 2% each, the rest are singletons.
+    rows = [(1, "2024-01-01")] * 3000 + [(2, "2024-01-02")] * 200 + [(3, "2024-01-03")] * 180
+    rows += [(10_000 + i, "2024-01-04") for i in range(5620)]
+    loads = app_loads(spark, rows).repartition(7)
+    counts = {1: 3000, 2: 200, 3: 180, **{10_000 + i: 1 for i in range(5620)}}
+    got = {r.initiator_id: r.approx_loads for r in approx.top_app_loaders_approx(loads, counters=300).collect()}
+    assert set(got) >= {1, 2, 3}
+    for uid, est in got.items():
+        assert counts[uid] >= 0.005 * 9000 and counts[uid] - 9000 / 301 <= est <= counts[uid]
 
 
 def kaplan_meier(durations):
