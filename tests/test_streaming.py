@@ -97,3 +97,14 @@ def test_state_folds_the_same_with_snapshots(spark, monkeypatch):
     import os
 
     assert os.listdir(f"{out}/users_snapshots")
+
+
+def test_dedup_replay_adds_nothing(spark):
+    base = tempfile.mkdtemp(prefix="onramp-stream-")
+    landing, out = f"{base}/landing", f"{base}/out"
+    land(spark, {**ROUND_1, **ROUND_2}, landing)
+    stream.stream_dedup_events(spark, landing, out, f"{base}/ckpt-1")
+    first = stream.read_split_sink(spark, out).collect()
+    stream.stream_dedup_events(spark, landing, out, f"{base}/ckpt-2")
+    assert_same_rows(stream.read_split_sink(spark, out).collect(), first, "replay")
+    assert len(first) == 6
