@@ -108,3 +108,14 @@ def test_dedup_replay_adds_nothing(spark):
     stream.stream_dedup_events(spark, landing, out, f"{base}/ckpt-2")
     assert_same_rows(stream.read_split_sink(spark, out).collect(), first, "replay")
     assert len(first) == 6
+
+
+def test_hourly_stream_with_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 1)
+    out = run_rounds(spark, lambda l, o, c: stream.stream_hourly_activity(spark, l, o, c))
+    split = all_split(spark).where("time IS NOT NULL")
+    is_load = F.col("table_name") == "app_loaded"
+    expected = split.groupBy(F.date_trunc("hour", "time")).agg(
+        F.count(F.when(~is_load, 1)), F.count(F.when(is_load, 1)), F.count_distinct(F.when(is_load, F.col("initiator_id")))
+    )
+    assert_same_rows(stream.read_hourly_activity(spark, out).collect(), expected.collect(), "hourly")
