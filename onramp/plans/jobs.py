@@ -406,3 +406,9 @@ def weekly_conversion_after_signup(spark: SparkSession, data_dir: str) -> DataFr
 def conversion_by_normalized_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share and conversion rates per case- and blank-folded channel."""
     return metrics.conversion_by_normalized_channel(users(spark, data_dir, True))
+
+
+def weekly_next_week_with_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-week weekly summary, flagging cohorts whose next week has ended."""
+    regs, loads = registrations(spark, data_dir), app_loads(spark, data_dir)
+    return metrics.weekly_next_week_with_completeness(conversion.user_conversions(regs, loads), loads, regs)
