@@ -100,3 +100,48 @@ def test_statuses_and_split_match_plain_python(spark, sf001):
     objects = [parse_object(r.line) for r in rows]
     expected_split = [split_row(o) for o in objects if o is not None and string(o, "event") in KEPT]
     assert_same_rows(split_events(lines).collect(), expected_split, "split")
+
+
+# Made-up tricky lines: nesting, escapes, number forms, white space and strings holding JSON syntax.
+TRICKY = [
+    "{}",
+    '{"event":null,"initiator_id":1,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"registered","initiator_id":-0,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"registered","initiator_id":1E5,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"registered","initiator_id":9223372036854775807,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"registered","initiator_id":9223372036854775808,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"registered","initiator_id":-9223372036854775808,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":"2024-10-20T10:47:56.123456789Z"}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":"2024-10-20t10:47:56Z"}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":"2024-10-20T10:47:56z"}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":"2024-10-20T10:47:56+14:00"}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":"2024-10-20"}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":true}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":-86400}',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":1.7e9}',
+    '\t{"event":"app_loaded",\r\n"initiator_id":2,"timestamp":"2024-01-01 00:00:00"}\r',
+    '{"event":"app_loaded","initiator_id":2,"timestamp":"2024-01-01T00:00:00Z","device_type":"{\\"x\\": [1, 2]}"}',
+    '{"event":"registered","initiator_id":3,"timestamp":"2024-01-01T00:00:00Z","channel":"\\ud83d\\ude00 emoji"}',
+    '{"event":"registered","initiator_id":3,"timestamp":"2024-01-01T00:00:00Z","channel":"caf\\u00e9 \\"q\\" \\\\ /"}',
+    '{"event":"registered","initiator_id":3,"timestamp":"2024-01-01T00:00:00Z","nested":{"a":{"b":[{"c":null}]}}}',
+    '{"event":"registered","initiator_id":3,"timestamp":"2024-01-01T00:00:00Z","channel":["invite"]}',
+    '{"évent":"registered","initiator_id":3,"timestamp":"2024-01-01T00:00:00Z"}',
+    '{"event":"registered" "initiator_id":3}',
+    '{"event":"registered",}',
+    "{'event':'registered'}",
+    '{"event":"registered","initiator_id":3,"timestamp":"2024-01-01T00:00:00Z"}]',
+    '[]',
+    'null',
+    '"{\\"event\\":\\"registered\\"}"',
+]
+
+
+def test_tricky_lines_match_plain_python(spark):
+    from tests.helpers import lines as make_lines
+
+    df = make_lines(spark, TRICKY)
+    expected_status = [("raw/test/file-000.jsonl", i + 1, status(t)) for i, t in enumerate(TRICKY)]
+    assert_same_rows(validate_event_lines(df).collect(), expected_status, "status")
+    objects = [parse_object(t) for t in TRICKY]
+    expected_split = [split_row(o) for o in objects if o is not None and string(o, "event") in KEPT]
+    assert_same_rows(split_events(df).collect(), expected_split, "split")
