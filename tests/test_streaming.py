@@ -119,3 +119,15 @@ def test_hourly_stream_with_snapshots(spark, monkeypatch):
         F.count(F.when(~is_load, 1)), F.count(F.when(is_load, 1)), F.count_distinct(F.when(is_load, F.col("initiator_id")))
     )
     assert_same_rows(stream.read_hourly_activity(spark, out).collect(), expected.collect(), "hourly")
+
+
+def test_weekly_stream_drops_a_week_whose_users_moved(spark):
+    base = tempfile.mkdtemp(prefix="onramp-stream-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    # Made-up: user 5 registers in week 41, then a late delivery shows an earlier registration in week 40.
+    land(spark, {"raw/r1.jsonl": ['{"event":"registered","timestamp":"2024-10-08T10:00:00Z","initiator_id":5}']}, landing)
+    stream.stream_weekly_conversion(spark, landing, out, ckpt)
+    assert [r.registration_week for r in stream.read_weekly_conversion(spark, out).collect()] == ["2024-41"]
+    land(spark, {"raw/r2.jsonl": ['{"event":"registered","timestamp":"2024-09-30T10:00:00Z","initiator_id":5}']}, landing)
+    stream.stream_weekly_conversion(spark, landing, out, ckpt)
+    assert [tuple(r) for r in stream.read_weekly_conversion(spark, out).collect()] == [("2024-40", 1, 0, 0)]
