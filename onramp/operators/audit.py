@@ -177,7 +177,7 @@ def loads_without_registration(registrations: DataFrame, app_loads: DataFrame) -
             F.max("time").alias("last_load"),
         )
     )
-    registered = registrations.where(F.col(KEY).isNotNull()).select(KEY)
+    registered = registrations.where(F.col(KEY).isNotNull()).select(KEY).distinct()
     return per_user.join(registered, KEY, "left_anti")
 
 

@@ -227,5 +227,5 @@ def new_users_in_batch(lines: DataFrame, registrations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("registrations"),
         F.min_by("channel", first_row_key("time", "channel")).alias("channel"),
     )
-    stored = registrations.where(F.col(KEY).isNotNull()).select(KEY)
+    stored = registrations.where(F.col(KEY).isNotNull()).select(KEY).distinct()
     return per_user.join(stored, KEY, "left_anti")
