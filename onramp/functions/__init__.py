@@ -3,6 +3,7 @@
 from onramp.functions.weeks import (
     day_label,
     utc_date,
+    utc_hour,
     week_gap,
     week_label,
     week_monday,
@@ -19,6 +20,7 @@ from onramp.functions.ordering import first_row_key
 __all__ = [
     "day_label",
     "utc_date",
+    "utc_hour",
     "week_gap",
     "week_label",
     "week_monday",

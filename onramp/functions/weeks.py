@@ -61,3 +61,12 @@ def week_label(ts: Column | str, week_year: str = "calendar") -> Column:
         raise ValueError(f"week_year must be 'calendar' or 'iso', not {week_year!r}")
     week = F.lpad(F.weekofyear(d).cast("string"), 2, "0")
     return F.concat(year.cast("string"), F.lit("-"), week)
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour holding the instant, as TIMESTAMP."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from onramp.functions import day_label, week_gap, week_label, week_monday
+from onramp.functions import day_label, utc_hour, week_gap, week_label, week_monday
 
 UTC = dt.timezone.utc
 
@@ -38,6 +38,7 @@ def test_labels_and_gaps_match_python(spark):
         week_label("a").alias("calendar"),
         week_label("a", "iso").alias("iso"),
         week_gap("b", "a").alias("gap"),
+        utc_hour("a").alias("hour"),
     ).collect()
     for r in rows:
         a = r.a.replace(tzinfo=UTC)
@@ -48,3 +49,4 @@ def test_labels_and_gaps_match_python(spark):
         assert r.calendar == f"{a.year}-{iso_week:02d}"
         assert r.iso == f"{iso_year}-{iso_week:02d}"
         assert r.gap == (monday(b) - monday(a)).days // 7
+        assert r.hour == a.replace(minute=0, second=0, microsecond=0, tzinfo=None)
