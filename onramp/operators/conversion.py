@@ -79,13 +79,20 @@ def negative_gap_users(users: DataFrame) -> DataFrame:
     return users.where(F.col("week_diff") < 0).select(KEY, "rt", "at", "week_diff")
 
 
+# Largest number of (user, signup day) lookups broadcast to the load scan; past
+# it the lookups are joined by a shuffle instead. About 24 bytes a row.
+MAX_BROADCAST_LOOKUPS = 2_000_000
+
+
 def first_load_after_signup(users: DataFrame, app_loads: DataFrame) -> DataFrame:
     """Adds `at_after`, the first load at or after rt, and `week_diff_after`.
 
-    Loads on later days need only each day's earliest load, so loads are
-    first reduced to one row per user and UTC day; only the signup day's own
-    loads are joined row by row, on (user, day). A very active user therefore
-    brings one row per active day plus one day of loads, never all its rows.
+    Loads are reduced to each user's first and last load per UTC day. A later
+    day contributes its first load; the signup day decides by itself unless it
+    has loads both before and after signup. Only those (user, day) pairs look
+    at raw loads: they are counted and broadcast to the load scan when within
+    MAX_BROADCAST_LOOKUPS rows, so raw loads are not shuffled; beyond that they
+    are joined by a shuffle on (user, day).
     """
     from onramp.functions import utc_date
 
@@ -95,20 +102,24 @@ def first_load_after_signup(users: DataFrame, app_loads: DataFrame) -> DataFrame
     signups = users.where(F.col(KEY).isNotNull() & F.col("rt").isNotNull()).select(
         KEY, "rt", utc_date("rt").alias("rt_day")
     )
-    daily = loads.groupBy(KEY, "day").agg(F.min("time").alias("day_first"))
-    later = (
-        daily.join(signups, KEY)
-        .where(F.col("day") > F.col("rt_day"))
-        .groupBy(KEY)
-        .agg(F.min("day_first").alias("later_first"))
+    daily = loads.groupBy(KEY, "day").agg(F.min("time").alias("day_first"), F.max("time").alias("day_last"))
+    joined = daily.join(signups, KEY)
+    later = joined.where(F.col("day") > F.col("rt_day")).groupBy(KEY).agg(F.min("day_first").alias("later_first"))
+    same = joined.where(F.col("day") == F.col("rt_day"))
+    direct = same.where(F.col("day_first") >= F.col("rt")).select(KEY, F.col("day_first").alias("same_first"))
+    lookups = same.where((F.col("day_first") < F.col("rt")) & (F.col("day_last") >= F.col("rt"))).select(
+        KEY, "day", "rt"
     )
-    same_day = (
-        loads.join(signups, (loads[KEY] == signups[KEY]) & (loads["day"] == signups["rt_day"]))
+    if lookups.count() <= MAX_BROADCAST_LOOKUPS:
+        lookups = F.broadcast(lookups)
+    raw = (
+        loads.join(lookups, [KEY, "day"])
         .where(F.col("time") >= F.col("rt"))
-        .groupBy(loads[KEY])
+        .groupBy(KEY)
         .agg(F.min("time").alias("same_first"))
     )
-    firsts = later.join(same_day, KEY, "full_outer").select(
+    same_first = direct.unionByName(raw)
+    firsts = later.join(same_first, KEY, "full_outer").select(
         KEY, F.least("same_first", "later_first").alias("at_after")
     )
     out = users.join(firsts, KEY, "left")
