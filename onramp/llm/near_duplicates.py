@@ -13,8 +13,9 @@ input without losing a link:
   below 1e-6), so if each document's values are taken from the rarest up, all but
   SHARED - 1 of them must meet. Longer lists of the most frequent values aren't read.
 * In a list, every document is first compared with the list's most typical one
-  only. Documents that this joins need no comparison among themselves; what is
-  left is compared between groups, not within them.
+  only. Documents that this joins need no comparison among themselves. The others
+  are looked up once more by their whole sets: with the rarest shingles first, two
+  linked documents share one so near the start of both that enough can follow.
 """
 
 from __future__ import annotations
@@ -129,16 +130,50 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
         "a", "b", "na", "nb", small.alias("small"), both.alias("both"), (common / F.size("union")).alias("estimate")
     )
     near = stored(near.where(~F.col("small") | (F.col("both") * 100 >= (F.col("na") + F.col("nb") - F.col("both")) * SIMILARITY)).where(F.col("estimate") >= ESTIMATE), "near-pairs")
-    long = near.where("not small")
+    long = near.where("not small").select("a", "b")
     ids = stored(long.select(F.col("a").alias("doc_id")).union(long.select(F.col("b").alias("doc_id"))).distinct(), "near-ids")
-    sets = shingle_sets(docs.join(ids, "doc_id", "left_semi"))
-    exact = (
-        long.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
+    return near.where("small").select("a", "b").union(_exactly_linked(long, shingle_sets(docs.join(ids, "doc_id", "left_semi"))))
+
+
+def _exactly_linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the threshold."""
+    both = F.size(F.array_intersect("sa", "sb"))
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-        .withColumn("both", F.size(F.array_intersect("sa", "sb")))
-        .where(F.col("both") * 100 >= (F.col("na") + F.col("nb") - F.col("both")) * SIMILARITY)
+        .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * SIMILARITY)
+        .select("a", "b")
+    )
+
+
+def _links_left(lists: DataFrame, typical: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between documents of one list that the comparison with its most
+    typical document has left in different groups."""
+    grouped = lists.select("value", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    centre = typical.join(groups, F.col("b") == F.col("id"), "left").select("value", F.coalesce("component", "b").alias("centre"))
+    outside = stored(grouped.join(centre, "value").where("component <> centre").drop("centre"), "outside")
+    inside = grouped.join(outside.select("value").distinct(), "value", "left_semi")
+    ids = stored(inside.select(F.col("id").alias("doc_id")).distinct(), "outside-ids")
+    sets = stored(shingle_sets(docs.join(ids, "doc_id", "left_semi")), "outside-sets")
+    values = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
+    ranked = (
+        values.join(values.groupBy("value").agg(F.count("*").alias("docs")), "value")
+        .groupBy("id", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("docs", "value"))).alias("ranked"))
+        .join(grouped.select("id", "component").distinct(), "id")
+    )
+    starts = stored(
+        ranked.select("id", "n", "component", F.posexplode(F.slice("ranked", F.lit(1), F.floor(F.col("n") * (100 - SIMILARITY) / 100).cast("int") + 1)).alias("at", "r"))
+        .select("id", "n", "component", "at", "r.value"),
+        "outside-starts",
     )
-    return near.where("small").select("a", "b").union(exact.select("a", "b"))
+    x, y = starts.join(outside.select("id").distinct(), "id", "left_semi").alias("x"), starts.alias("y")
+    # At least this part of both sizes together is shared, and no more than what follows the first shared one.
+    follow = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    able = follow * (100 + SIMILARITY) >= (F.col("x.n") + F.col("y.n")) * SIMILARITY
+    pairs = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component")) & able)
+    pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return _exactly_linked(pairs, sets)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -166,18 +201,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(_linked(stars, classes, docs), "links")
 
     groups = connected_components(links)
-    grouped = lists.select("value", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    met = grouped.select("value", "component").distinct()
-    apart = met.alias("x").join(met.alias("y"), "value").where("x.component < y.component").select(
-        F.col("x.component").alias("ca"), F.col("y.component").alias("cb")
-    ).distinct()
-    members = grouped.select("id", "component").distinct()
-    rest = (
-        apart.join(members.select(F.col("component").alias("ca"), F.col("id").alias("a")), "ca")
-        .join(members.select(F.col("component").alias("cb"), F.col("id").alias("b")), "cb")
-        .select("a", "b")
-    )
-    groups = connected_components(stored(links.union(_linked(rest, classes, docs)), "links"))
+    groups = connected_components(stored(links.union(_links_left(lists, typical, groups, docs)), "links"))
 
     component = same.join(groups, "id", "left").select(*keys, F.coalesce("component", "id").alias("component_id"))
     out = profile.join(component, keys, "left").withColumn(
