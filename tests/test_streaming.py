@@ -131,3 +131,22 @@ def test_weekly_stream_drops_a_week_whose_users_moved(spark):
     land(spark, {"raw/r2.jsonl": ['{"event":"registered","timestamp":"2024-09-30T10:00:00Z","initiator_id":5}']}, landing)
     stream.stream_weekly_conversion(spark, landing, out, ckpt)
     assert [tuple(r) for r in stream.read_weekly_conversion(spark, out).collect()] == [("2024-40", 1, 0, 0)]
+
+
+def test_late_monitor_counts_files_that_arrive_or_are_announced_late(spark):
+    manifest = "source_file string, delivered_at string"
+    base = tempfile.mkdtemp(prefix="onramp-stream-")
+    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    # Made-up: b is delivered an hour before a but arrives after it, and c is announced only in the end.
+    event = '{"event":"page_viewed","timestamp":"%s"}'
+    for name, time in (("a", "2024-10-01T11:30:00Z"), ("b", "2024-10-01T08:00:00Z"), ("c", "2024-10-01T10:10:00Z")):
+        land(spark, {name: [event % time, event % time]}, landing)
+        stream.stream_late_event_monitor(spark, landing, out, checkpoint)
+    rows = [("a", "2024-10-01 11:40:00"), ("b", "2024-10-01 10:20:00"), ("b", "2024-10-01 12:20:00")]
+
+    def counts(rows):
+        files = spark.createDataFrame(rows, manifest).withColumn("delivered_at", F.col("delivered_at").cast("timestamp"))
+        return {r.delivery_hour.hour: (r.events, r.late_events) for r in stream.read_late_event_monitor(spark, out, files).collect()}
+
+    assert counts(rows) == {11: (2, 0), 10: (2, 2)}
+    assert counts([*rows, ("c", "2024-10-01 10:30:00")]) == {11: (2, 0), 10: (4, 2)}
