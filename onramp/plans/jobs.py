@@ -97,7 +97,12 @@ def weekly_summary_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_week_conversion_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.next_week_conversion_metric(users(spark, data_dir))
+    """The headline row; its text is also printed to the job's log."""
+    metric = metrics.next_week_conversion_metric(users(spark, data_dir)).cache()
+    text = metric.first()["metric_text"]
+    log.info("%s", text)
+    print(text)
+    return metric
 
 
 def same_week_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +295,10 @@ def validate_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the quarantined lines to their own table and returns it."""
+    """Splits the good lines into the day tables, writes the bad ones to a table
+    of their own and returns that."""
     out = scratch_dir(spark, "quarantine_bad_lines")
+    incremental.split_deliveries(event_lines(spark, data_dir), f"{out}/events")
     lines.quarantine_bad_lines(event_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 

@@ -23,7 +23,7 @@ def fresh() -> str:
 
 
 def test_round_trip_keeps_values_null_day_and_schema(spark):
-    regs = registrations(spark, [(3074457347135400447, "2021-03-01 10:00:00", "invite"), (None, None, None)])
+    regs = registrations(spark, [(5120937465091827364, "2021-03-01 10:00:00", "invite"), (None, None, None)])
     regs = regs.withColumn("time", F.when(F.col("time").isNotNull(), F.col("time") + F.expr("INTERVAL 123456 MICROSECONDS")))
     path = f"{fresh()}/user_registration"
     write_day_table(regs, path)
@@ -54,13 +54,13 @@ def test_overwrite_replaces_the_whole_table(spark):
 def test_json_rendering_keeps_ids_times_and_unicode(spark):
     import json
 
-    regs = registrations(spark, [(3074457347135400447, "2021-03-01 10:00:00", "été"), (None, None, None)])
+    regs = registrations(spark, [(5120937465091827364, "2021-03-01 10:00:00", "été"), (None, None, None)])
     rows = registrations_to_json(regs).collect()
     first = json.loads(rows[0].json)
     assert first == {
         "event": "registered",
         "time": "2021-03-01T10:00:00.000000Z",
-        "initiator_id": 3074457347135400447,
+        "initiator_id": 5120937465091827364,
         "channel": "été",
         "derived_tstamp_day": "2021-03-01",
     }
@@ -149,3 +149,42 @@ def test_a_week_that_loses_all_users_disappears_from_the_summary(spark):
         ("2024-40", None, 1), ("2024-41", 1, None)
     ]
     assert [tuple(r) for r in read_weekly_summary(spark, f"{out}/summary").collect()] == [("2024-40", 1, 0, 0)]
+
+
+def test_ingest_finishes_a_planned_batch_with_its_own_files(spark, deliveries, monkeypatch):
+    df, files = deliveries
+    root = fresh()
+    later = files.where("source_file <> 'raw/f1.jsonl'")
+    write = incremental.write_event_tables
+
+    def stop_after_write(*args, **kwargs):
+        write(*args, **kwargs)
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "write_event_tables", stop_after_write)
+    with pytest.raises(InterruptedError):
+        incremental.ingest_announced_files(spark, later, df, root, files_per_batch=1)
+    monkeypatch.setattr(incremental, "write_event_tables", write)
+    incremental.ingest_announced_files(spark, files, df, root, files_per_batch=1)
+    whole = fresh()
+    incremental.ingest_announced_files(spark, files, df, whole)
+    assert_same_rows(incremental.read_ingested(spark, root).collect(), incremental.read_ingested(spark, whole).collect())
+
+
+def test_merge_finishes_an_interrupted_swap(spark, deliveries, monkeypatch):
+    df, _ = deliveries
+    expected = split_events(df).dropDuplicates().collect()
+    root, work = fresh(), fresh()
+    write_event_tables(split_events(lines(spark, FILES["raw/f1.jsonl"])), root)
+    write = incremental.write_event_tables
+
+    def stop_halfway(staged, path, replace):
+        # As if the stored rows of every touched day were gone and none written yet.
+        write(staged.withColumn("initiator_id", F.lit(-1).cast("long")).limit(1), path, replace=replace)
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "write_event_tables", stop_halfway)
+    with pytest.raises(InterruptedError):
+        incremental.merge_new_events(spark, df, root, work)
+    monkeypatch.setattr(incremental, "write_event_tables", write)
+    assert_same_rows(incremental.merge_new_events(spark, df, root, work).collect(), expected)
