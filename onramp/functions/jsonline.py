@@ -17,41 +17,40 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # ISO-8601 instants the tracker sends: 'T' or a space, optional fraction,
 # zone 'Z' or +hh:mm / -hh:mm; no zone means UTC.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
-# Epoch seconds beyond year 9999 cannot be a timestamp.
-MAX_EPOCH_SECONDS = 253_402_300_799
+# The range of a TIMESTAMP, which counts microseconds in 64 bits.
+MAX_EPOCH_SECONDS = 9_223_372_036_853
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Appended after the line as a second array element: a string holding one
-# NUL character. A line can only spell NUL as the escape \u0000, so unless it
-# contains that escape, the sentinel is found in second place only when the
-# parse ran to the very end of the text.
-SENTINEL = "\u0000"
+# Lets the parser accept an object that names a field twice, as RFC 8259 does.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def json_object(line: Column | str) -> Column:
     """The line's JSON object as VARIANT, or NULL when the line is not one.
 
-    The text is parsed as `[<line>,"<NUL>"]`. Spark's parser stops after the
-    first complete value, so a line with trailing text would otherwise pass;
-    requiring the sentinel as the second and last element rules that out. The
-    line must also start (after JSON white space) with '{', which makes the
-    first element an object. Blank lines, cut-short JSON, plain text, scalars,
-    arrays, several values and duplicate keys give NULL. The checks read only
-    the array header, never the whole object.
+    The text is parsed as `[<line>,"<hash of the line>"]`. Spark's parser stops
+    after the first complete value, so a line with trailing text would otherwise
+    pass; requiring the hash as the second and last element rules that out, for a
+    line can't hold its own hash. The line must also start (after JSON white
+    space) with '{', which makes the first element an object. Blank lines,
+    cut-short JSON, plain text, scalars, arrays and several values give NULL. A
+    field named twice is accepted where the session allows it (REPEATED_KEYS); the
+    last value counts. The checks read only the array header, never the whole object.
     """
     text = _col(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0000"]')))
-    ends_with_sentinel = (F.variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL)) & F.variant_get(
+    own_hash = F.sha2(text.cast("binary"), 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), own_hash, F.lit('"]')))
+    ends_with_hash = (F.variant_get(wrapped, "$[1]", "string") == own_hash) & F.variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
-    is_object = text.rlike(r"^[ \t\n\r]*\{") & ends_with_sentinel
+    is_object = text.rlike(r"^[ \t\n\r]*\{") & ends_with_hash
     return F.when(is_object, F.variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -19,7 +19,9 @@ def _col(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, as DATE (NULL stays NULL)."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY))
+    micros = F.unix_micros(_col(ts))
+    # Whole days only, which divide without rounding however far off the date is.
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 
 

@@ -1,5 +1,5 @@
 """Bounded-memory estimates for long histories: distinct users per week or
-day (HyperLogLog++), first-load delay quantiles (Greenwald-Khanna sketches)
+day (HyperLogLog sketches), first-load delay quantiles (Greenwald-Khanna sketches)
 and heavy app loaders (Misra-Gries summaries)."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onramp.functions import utc_date, week_label
@@ -17,17 +17,21 @@ KEY = "initiator_id"
 # Ship the per-partition summary code to Python workers by value, so they need
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside 5%.
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two: a standard error of 0.7%.
+DISTINCT_LG_K = 14
 # percentile_approx accuracy; rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(key: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(key, DISTINCT_LG_K))
+
+
 def weekly_registered_users_approx(registrations: DataFrame, week_year: str = "calendar") -> DataFrame:
     """Estimated distinct registering ids per label of each row's own time."""
     rows = registrations.where(F.col(KEY).isNotNull() & F.col("time").isNotNull())
     return rows.groupBy(week_label("time", week_year).alias("registration_week")).agg(
-        F.approx_count_distinct(KEY, DISTINCT_RSD).alias("approx_users")
+        _distinct(KEY).alias("approx_users")
     )
 
 
@@ -35,7 +39,7 @@ def daily_active_loaders_approx(app_loads: DataFrame) -> DataFrame:
     """Exact loads and estimated distinct loading ids per UTC day."""
     rows = app_loads.where(F.col(KEY).isNotNull() & F.col("time").isNotNull())
     return rows.groupBy(utc_date("time").alias("day")).agg(
-        F.count(F.lit(1)).alias("loads"), F.approx_count_distinct(KEY, DISTINCT_RSD).alias("approx_users")
+        F.count(F.lit(1)).alias("loads"), _distinct(KEY).alias("approx_users")
     )
 
 

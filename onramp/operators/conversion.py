@@ -79,11 +79,6 @@ def negative_gap_users(users: DataFrame) -> DataFrame:
     return users.where(F.col("week_diff") < 0).select(KEY, "rt", "at", "week_diff")
 
 
-# Largest number of (user, signup day) lookups broadcast to the load scan; past
-# it the lookups are joined by a shuffle instead. About 24 bytes a row.
-MAX_BROADCAST_LOOKUPS = 2_000_000
-
-
 def first_load_after_signup(users: DataFrame, app_loads: DataFrame) -> DataFrame:
     """Adds `at_after`, the first load at or after rt, and `week_diff_after`.
 
@@ -110,8 +105,6 @@ def first_load_after_signup(users: DataFrame, app_loads: DataFrame) -> DataFrame
     lookups = same.where((F.col("day_first") < F.col("rt")) & (F.col("day_last") >= F.col("rt"))).select(
         KEY, "day", "rt"
     )
-    if lookups.count() <= MAX_BROADCAST_LOOKUPS:
-        lookups = F.broadcast(lookups)
     raw = (
         loads.join(lookups, [KEY, "day"])
         .where(F.col("time") >= F.col("rt"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onramp.functions.jsonline import REPEATED_KEYS
 from onramp.functions import day_label, json_long, json_object, json_string, json_time
 from onramp.sources.schemas import APP_LOADS, REGISTRATIONS
 
@@ -23,8 +24,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """Adds `obj`, the line's JSON object as VARIANT (NULL when not one).
 
     The line is parsed once here; later steps read typed fields from `obj`.
-    `keep` names the input columns carried along (all of them by default).
+    `keep` names the input columns carried along (all of them by default). The
+    session is told to accept objects that name a field twice.
     """
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
     carried = [F.col(c) for c in (keep if keep is not None else lines.columns)]
     return lines.select(*carried, json_object(F.col(line_col)).alias("obj"))
 

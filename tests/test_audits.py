@@ -58,11 +58,11 @@ def test_json_reader_is_permissive(spark):
     folder = tempfile.mkdtemp(prefix="onramp-json-")
     # Made-up tracker lines: one good, one cut short, one with a quoted id.
     with open(f"{folder}/part.jsonl", "w") as f:
-        f.write('{"event":"registered","timestamp":"2020-01-08T06:21:14.000Z","initiator_id":3074457347135400447}\n')
+        f.write('{"event":"registered","timestamp":"2022-01-08T07:26:19.000Z","initiator_id":5120937465091827364}\n')
         f.write('{"event":"regis\n')
-        f.write('{"event":"app_loaded","timestamp":"2020-01-08T06:21:14.000Z","initiator_id":"3"}\n')
+        f.write('{"event":"app_loaded","timestamp":"2022-01-08T07:26:19.000Z","initiator_id":"3"}\n')
     rows = tables.read_events_json(spark, folder).collect()
-    assert rows[0].initiator_id == 3074457347135400447
+    assert rows[0].initiator_id == 5120937465091827364
     assert all(v is None for v in rows[1])
     assert rows[2].event == "app_loaded" and rows[2].initiator_id is None
     inferred = tables.infer_events_json(spark, folder)

@@ -31,7 +31,7 @@ def test_weekly_distinct_users_within_five_percent(tables):
     )
     assert len(est) == len(exact)
     for r in exact:
-        assert abs(est[r.w] - r.n) <= 0.05 * r.n + 0.5
+        assert abs(est[r.w] - r.n) <= 0.05 * r.n
 
 
 def test_daily_loaders_within_five_percent(tables):
@@ -43,7 +43,7 @@ def test_daily_loaders_within_five_percent(tables):
     )
     for r in exact:
         assert est[r.d][0] == r.rows
-        assert abs(est[r.d][1] - r.n) <= 0.05 * r.n + 0.5
+        assert abs(est[r.d][1] - r.n) <= 0.05 * r.n
 
 
 def test_quantiles_meet_the_rank_rule(tables):
