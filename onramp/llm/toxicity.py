@@ -45,6 +45,17 @@ def terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys % BUCKETS, np.searchsorted(keys, np.arange(len(bounds)) * BUCKETS)
 
 
+def _all_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """As `terms`, a few hundred texts at a time, which bounds the memory for sorting them."""
+    found, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for at in range(0, len(texts), 500):
+        part = texts[at : at + 500]
+        ids, firsts = terms(np.frombuffer(b"".join(part), np.uint8), np.cumsum([0, *map(len, part)]))
+        found.append(ids.astype(np.int32))
+        sizes.append(np.diff(firsts))
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+
+
 def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sums of the rows of `values` between neighbouring `firsts`."""
     total = np.zeros((len(values) + 1, *values.shape[1:]))
@@ -78,8 +89,7 @@ def _telling(found: np.ndarray, marks: np.ndarray, labels: np.ndarray) -> np.nda
 def train(texts: list[bytes], labels: np.ndarray) -> FactorizationMachine:
     """Fits the machine to texts with labels 0 and 1 by AdaGrad on the log loss."""
     rng = np.random.default_rng(SEED)
-    bounds = np.cumsum([0, *map(len, texts)])
-    found, firsts = terms(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    found, firsts = _all_terms(texts)
     known = _telling(found, np.repeat(labels, np.diff(firsts)), labels)
     firsts = np.concatenate([[0], np.cumsum(known[found])])[firsts]
     found = found[known[found]]
