@@ -3,6 +3,7 @@
     python -m onramp run weekly_conversion_report /data/tables --show 20
     python -m onramp run channel_share /data/tables --output /data/reports/channel_share
     python -m onramp split-files '/landing/raw/*/*/*.jsonl' /data/events
+    python -m onramp report /data/events/user_registration /data/events/app_loaded /data/reports
 
 Under spark-submit, pass this file as the application. The session takes its
 settings (master, spark.checkpoint.dir, shuffle partitions) from the launcher.
@@ -37,6 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     split = sub.add_parser("split-files", help="split raw JSON Lines files into the two day tables")
     split.add_argument("input", help="file, folder or glob of delivered JSON Lines files")
     split.add_argument("output", help="root of the two tables (overwritten)")
+    report = sub.add_parser("report", help="weekly conversion report over two stored tables")
+    report.add_argument("registrations", help="location of the stored registrations")
+    report.add_argument("app_loads", help="location of the stored app loads")
+    report.add_argument("output", help="folder for weekly_summary (overwritten)")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -50,12 +55,17 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"onramp-{getattr(args, 'job', args.command)}").getOrCreate()
     if args.command == "split-files":
-        from onramp.plans.incremental import split_deliveries
+        from onramp.plans.incremental import split_to_tables
         from onramp.sources.tables import read_json_lines
 
-        paths = split_deliveries(read_json_lines(spark, args.input), args.output)
+        paths = split_to_tables(read_json_lines(spark, args.input), args.output)
         print("\n".join(f"{name}: {path}" for name, path in paths.items()))
         return 0
+    if args.command == "report":
+        from onramp.plans.report import report_stored_tables
+
+        report_stored_tables(spark, args.registrations, args.app_loads, args.output).show(truncate=False)
+        return 0
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

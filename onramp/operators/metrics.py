@@ -206,18 +206,17 @@ def conversion_by_normalized_channel(users: DataFrame) -> DataFrame:
     return channel_conversion_breakdown(users.withColumn("channel", normalize_label("channel")))
 
 
-def weekly_next_week_with_completeness(users: DataFrame, app_loads: DataFrame, registrations: DataFrame) -> DataFrame:
+def weekly_next_week_with_completeness(users: DataFrame, data_end: Column) -> DataFrame:
     """The next-week summary plus `next_week_ended`: whether the week after
-    every cohort Monday under the label has fully passed (UTC) by the latest
-    event time in either table. Unfinished cohorts can then be left out of
+    every cohort Monday under the label has fully passed (UTC) by `data_end`, the
+    time up to which events are known. Unfinished cohorts can then be left out of
     rates instead of lowering them. The NULL label never ends."""
     from onramp.functions import utc_date
 
-    end = registrations.select("time").unionByName(app_loads.select("time")).agg(F.max("time")).scalar()
     summary = cohort_summary(users, week_lag=1)
     last_monday = users.groupBy(week_label("rt").alias("_week")).agg(F.max(week_monday("rt")).alias("_monday"))
     joined = summary.join(last_monday, summary["registration_week"].eqNullSafe(last_monday["_week"]), "left")
-    ended = F.date_add(F.col("_monday"), 14) <= utc_date(end)
+    ended = F.date_add(F.col("_monday"), 14) <= utc_date(data_end)
     return joined.select(
         "registration_week",
         "total_registered",

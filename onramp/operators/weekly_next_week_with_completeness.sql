@@ -18,7 +18,8 @@ users AS (
     JOIN first_reg ON reg.initiator_id IS NOT DISTINCT FROM first_reg.initiator_id AND first_reg.rn = 1
     LEFT JOIN first_load ON reg.initiator_id = first_load.initiator_id
 ),
-e AS (SELECT max(time) AS end_time FROM (SELECT time FROM user_registration UNION ALL SELECT time FROM app_loaded)),
+e AS (SELECT max(time) AS end_time FROM (SELECT time FROM user_registration UNION ALL SELECT time FROM app_loaded)
+      WHERE time <= (SELECT max(delivered_at) FROM event_files)),
 s AS (
     SELECT (CAST(year(CAST(timezone('UTC', rt) AS DATE)) AS VARCHAR) || '-' || lpad(CAST(weekofyear(CAST(timezone('UTC', rt) AS DATE)) AS VARCHAR), 2, '0')) AS registration_week,
            count(initiator_id) AS total_registered,

@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onramp.operators import approx, audit, conversion, firsts, lines, metrics, stats, survival
+from onramp.operators import activity, approx, audit, conversion, firsts, lines, metrics, stats, survival
 from onramp.operators import propensity
 from onramp.operators.split import split_events
 from onramp.plans import incremental
-from onramp.plans.report import run_weekly_report
+from onramp.plans.report import report_stored_tables, run_weekly_report
 from onramp.sources import tables
-from onramp.sources.schemas import APP_LOADED, USER_REGISTRATION
+from onramp.sources.schemas import APP_LOADED, APP_LOADS, REGISTRATIONS, USER_REGISTRATION
 from onramp.sources.writers import registrations_to_json as _to_json
 from onramp.sources.writers import scratch_dir, write_day_table
 
@@ -46,6 +47,13 @@ def event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_event_files(spark, _path(data_dir, "event_files"))
 
 
+def _data_end(spark: SparkSession, data_dir: str) -> Column:
+    """Time of the last stored event, leaving out clocks ahead of the last delivery."""
+    delivered = event_files(spark, data_dir).agg(F.max("delivered_at")).scalar()
+    times = registrations(spark, data_dir).select("time").unionByName(app_loads(spark, data_dir).select("time"))
+    return times.where(F.col("time") <= delivered).agg(F.max("time")).scalar()
+
+
 def users(spark: SparkSession, data_dir: str, with_channel: bool = False) -> DataFrame:
     """The per-user conversion table of the stored tables."""
     return conversion.user_conversions(registrations(spark, data_dir), app_loads(spark, data_dir), with_channel)
@@ -155,11 +163,22 @@ def channel_conversion_significance(spark: SparkSession, data_dir: str) -> DataF
 
 def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user scores of the fitted model; the held-out AUC is logged."""
-    scores, auc = propensity.conversion_propensity_model(registrations(spark, data_dir), app_loads(spark, data_dir))
+    regs, loads = registrations(spark, data_dir), app_loads(spark, data_dir)
+    scores, auc = propensity.conversion_propensity_model(regs, loads, _data_end(spark, data_dir))
     log.info("propensity model held-out ROC AUC: %s", auc)
     return scores
 
 
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returned and lost users of each week."""
+    return activity.weekly_growth_accounting(app_loads(spark, data_dir))
+
+
+def load_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per user, with gaps of up to 30 minutes."""
+    return activity.load_session_counts(app_loads(spark, data_dir))
+
+
 # ---- audits of the stored tables --------------------------------------------------
 
 
@@ -266,6 +285,23 @@ def split_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.tagged_union(regs, loads)
 
 
+def split_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the delivered lines into stored tables, then reports weekly
+    conversion from those tables alone."""
+    out = scratch_dir(spark, "split_then_report")
+    paths = incremental.split_to_tables(event_lines(spark, data_dir), f"{out}/events")
+    return report_stored_tables(spark, paths[REGISTRATIONS], paths[APP_LOADS], f"{out}/report")
+
+
+def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores both tables anew without repeated events and under true UTC days."""
+    out = scratch_dir(spark, "repair_stored_tables")
+    paths = incremental.repair_stored_tables(registrations(spark, data_dir), app_loads(spark, data_dir), out)
+    return audit.tagged_union(
+        tables.read_table_or_empty(spark, paths[REGISTRATIONS], USER_REGISTRATION), tables.read_table_or_empty(spark, paths[APP_LOADS], APP_LOADED)
+    )
+
+
 def raw_lines_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_dir(spark, "raw_lines_to_weekly_report")
     summary, _ = incremental.report_with_deliveries(
@@ -417,5 +453,4 @@ def conversion_by_normalized_channel(spark: SparkSession, data_dir: str) -> Data
 
 def weekly_next_week_with_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-week weekly summary, flagging cohorts whose next week has ended."""
-    regs, loads = registrations(spark, data_dir), app_loads(spark, data_dir)
-    return metrics.weekly_next_week_with_completeness(conversion.user_conversions(regs, loads), loads, regs)
+    return metrics.weekly_next_week_with_completeness(users(spark, data_dir), _data_end(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from onramp.__main__ import _jobs, main
-from onramp.plans.incremental import read_split_tables
 
 
 def test_lists_and_runs_jobs(spark, sf0001, capsys):
@@ -18,7 +18,7 @@ def test_lists_and_runs_jobs(spark, sf0001, capsys):
     assert spark.read.parquet(out).columns == ["channel", "users", "share"]
 
 
-def test_splits_raw_files(spark):
+def test_splits_raw_files_and_reports_on_them(spark, capsys):
     folder = tempfile.mkdtemp(prefix="onramp-cli-")
     # Made-up delivery file.
     with open(f"{folder}/collector-000.jsonl", "w") as f:
@@ -27,6 +27,13 @@ def test_splits_raw_files(spark):
         f.write("{broken\n")
     out = tempfile.mkdtemp(prefix="onramp-cli-") + "/events"
     assert main(["split-files", folder, out]) == 0
-    regs, loads = read_split_tables(spark, out)
-    assert [(r.initiator_id, r.channel, r.derived_tstamp_day) for r in regs.collect()] == [(1, "invite", "2024-10-01")]
+    regs, loads = spark.read.parquet(f"{out}/user_registration"), spark.read.parquet(f"{out}/app_loaded")
+    assert [(r.initiator_id, r.channel, str(r.derived_tstamp_day)) for r in regs.collect()] == [(1, "invite", "2024-10-01")]
     assert [(r.initiator_id, r.device_type) for r in loads.collect()] == [(1, "mobile")]
+    assert os.path.isdir(f"{out}/user_registration/format=parquet/derived_tstamp_day=2024-10-01")
+
+    report = tempfile.mkdtemp(prefix="onramp-cli-") + "/report"
+    assert main(["report", f"{out}/user_registration", f"{out}/app_loaded", report]) == 0
+    folder = f"{report}/weekly_summary/format=parquet/registration_week=2024-40"
+    assert [tuple(r) for r in spark.read.parquet(folder).collect()] == [(1, 1, 100)]
+    assert "Metric: 0.0%" in capsys.readouterr().out

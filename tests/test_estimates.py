@@ -14,7 +14,7 @@ from onramp.functions import utc_date, week_label
 from onramp.operators import approx, conversion, stats, survival
 from onramp.operators.propensity import conversion_propensity_model
 from onramp.plans import jobs
-from tests.helpers import app_loads, registrations
+from tests.helpers import app_loads, registrations, ts
 
 
 @pytest.fixture(scope="module")
@@ -169,6 +169,11 @@ def test_propensity_model_learns_a_planted_signal(spark):
         p = {"invite": 0.9, "direct": 0.1, "organic": 0.5}[channel]
         if rng.random() < p:
             loads.append((uid, f"2024-03-{2 + uid % 20:02d} 10:00:00"))
-    scores, auc = conversion_propensity_model(registrations(spark, regs), app_loads(spark, loads))
-    assert scores.count() == 1499
+    scores, auc = conversion_propensity_model(
+        registrations(spark, [*regs, (1500, None, "invite"), (1501, "2024-04-28", "invite")]), app_loads(spark, loads), F.lit(ts("2024-05-01"))
+    )
+    labels = {r.initiator_id: r.label for r in scores.where("initiator_id >= 1500 and probability > 0.5").collect()}
+    # Scored, though one has no time and the other's week has not passed.
+    assert labels == {1500: None, 1501: None}
+    assert scores.count() == 1501
     assert auc is not None and auc > 0.8
