@@ -208,14 +208,17 @@ def user_activity_summary(registrations: DataFrame, app_loads: DataFrame) -> Dat
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("registrations"), F.min("time").alias("first_registration"))
     )
+    # One row per user, day and device first, so that the distinct counts see few rows.
     loads = (
         app_loads.where(F.col(KEY).isNotNull())
+        .groupBy(KEY, utc_date("time").alias("day"), "device_type")
+        .agg(F.count(F.lit(1)).alias("loads"), F.min("time").alias("first_load"), F.max("time").alias("last_load"))
         .groupBy(KEY)
         .agg(
-            F.count(F.lit(1)).alias("loads"),
-            F.min("time").alias("first_load"),
-            F.max("time").alias("last_load"),
-            F.count_distinct(utc_date("time")).alias("active_days"),
+            F.sum("loads").alias("loads"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+            F.count_distinct("day").alias("active_days"),
             F.count_distinct("device_type").alias("devices"),
         )
     )

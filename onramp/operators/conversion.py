@@ -85,9 +85,7 @@ def first_load_after_signup(users: DataFrame, app_loads: DataFrame) -> DataFrame
     Loads are reduced to each user's first and last load per UTC day. A later
     day contributes its first load; the signup day decides by itself unless it
     has loads both before and after signup. Only those (user, day) pairs look
-    at raw loads: they are counted and broadcast to the load scan when within
-    MAX_BROADCAST_LOOKUPS rows, so raw loads are not shuffled; beyond that they
-    are joined by a shuffle on (user, day).
+    at raw loads; adaptive execution picks the join.
     """
     from onramp.functions import utc_date
 

@@ -104,18 +104,3 @@ def app_loads_of(split: DataFrame) -> DataFrame:
     return split.where(F.col("table_name") == APP_LOADS).select(
         "event", "time", "initiator_id", "device_type", "derived_tstamp_day"
     )
-
-
-def select_event(raw: DataFrame, event: str, attribute: str, time_col: str = "timestamp") -> DataFrame:
-    """Rows of a typed raw-event frame (the seven-field schema) of one kind.
-
-    Keeps event, time (renamed from `time_col`), initiator_id, the attribute
-    and the UTC day label; for frames already read by Spark's JSON reader.
-    """
-    return raw.where(F.col("event") == event).select(
-        "event",
-        F.col(time_col).alias("time"),
-        "initiator_id",
-        attribute,
-        day_label(time_col).alias("derived_tstamp_day"),
-    )

@@ -82,6 +82,5 @@ WEEKLY_SUMMARY = StructType(
 
 REGISTRATIONS = "user_registration"
 APP_LOADS = "app_loaded"
-TABLE_SCHEMAS = {REGISTRATIONS: USER_REGISTRATION, APP_LOADS: APP_LOADED}
 # The attribute each stored table keeps besides event, time and id.
 TABLE_ATTRIBUTE = {REGISTRATIONS: "channel", APP_LOADS: "device_type"}
