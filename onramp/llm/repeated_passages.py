@@ -1,10 +1,12 @@
 """Finds and removes passages that earlier documents already hold.
 
-Texts are cut into units, lines and the sentences within them. A unit's digest, taken
-without regard to case and spacing, is looked up over all documents; the
+Lines are cut into units of a few words, at punctuation where there is some, so that a
+passage that starts within a line soon falls into the same units everywhere. A unit's digest,
+taken without regard to case and spacing, is looked up over all documents; the
 occurrence with the smallest doc_id and place is the original, every other one a repeat.
 Neighbouring repeats form a passage. Passages of fewer than PASSAGE_WORDS words are
-common phrases and stay.
+common phrases and stay. So does a word or phrase that a document says over and over
+in a row, unless an earlier document does the same.
 """
 
 from __future__ import annotations
@@ -20,32 +22,35 @@ from pyspark.sql import functions as F
 
 # Units of fewer words say too little to be looked up; they go with their neighbours.
 UNIT_WORDS = 5
-PASSAGE_WORDS = 30
-# A unit ends at a line end and after a full stop, question or exclamation mark.
-UNIT = re.compile(r"\S(?:[^\n.!?]|[.!?](?!\s))*[.!?]?")
+PASSAGE_WORDS = 25
+# A unit ends at the first punctuation mark from its fifth word on, after 16 words, or at the line end.
+UNIT = re.compile(r"(?:\S+[^\S\n]+){4,15}?\S*[.!?,;:](?=\s|\Z)|(?:\S+[^\S\n]+){0,15}\S+")
 
 
-def _units(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """Digest, number of words, start and end of each unit worth looking up."""
+def _units(text: str) -> Iterator[tuple[int, int, int, int, bool]]:
+    """Digest, number of words, start and end of each unit worth looking up, and
+    whether it says the same as the unit before it."""
+    before = None
     for m in UNIT.finditer(text):
         words = m[0].split()
         if len(words) >= UNIT_WORDS:
             digest = hashlib.blake2b(" ".join(words).lower().encode(), digest_size=8).digest()
-            yield int.from_bytes(digest, signed=True), len(words), m.start(), m.end()
+            yield int.from_bytes(digest, signed=True), len(words), m.start(), m.end(), digest == before
+            before = digest
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit, digest, words, start, end) for all texts of `docs(doc_id, text)`."""
+    """(doc_id, unit, digest, words, start, end, echo) for all texts of `docs(doc_id, text)`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = [(d, i, *u) for d, t in zip(batch["doc_id"][at : at + 500].to_pylist(), batch["text"][at : at + 500].to_pylist(), strict=True) for i, u in enumerate(_units(t or ""))]
-                values = np.array(rows, np.int64).reshape(len(rows), 6)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in values.T], names=["doc_id", "unit", "digest", "words", "start", "end"])
+                values = np.array(rows, np.int64).reshape(len(rows), 7)
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in values.T], names=["doc_id", "unit", "digest", "words", "start", "end", "echo"])
 
     named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return named.mapInArrow(run, "doc_id long, unit long, digest long, words long, start long, end long")
+    return named.mapInArrow(run, "doc_id long, unit long, digest long, words long, start long, end long, echo long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -58,7 +63,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     found = units(docs)
     originals = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("original")).where("n > 1").drop("n")
-    repeats = found.join(originals, "digest").where(F.struct("doc_id", "start") != F.col("original"))
+    elsewhere = F.col("doc_id") != F.col("original.doc_id")
+    repeats = found.join(originals, "digest").where(elsewhere | ((F.col("start") != F.col("original.start")) & (F.col("echo") == 0)))
     return (
         repeats.withColumn("run", F.col("unit") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit")))
         .groupBy("doc_id", "run")

@@ -1,5 +1,7 @@
 """Repeated passages in made-up texts."""
 
+import random
+
 from onramp.llm.repeated_passages import repeated_passages, without_passages
 
 SCHEMA = "doc_id long, text string, start string"
@@ -18,16 +20,38 @@ def test_later_occurrence_goes_with_its_place(spark):
     }
     docs = spark.createDataFrame([*((i, t, "x") for i, t in texts.items()), (None, PASSAGE, "x")], SCHEMA)
     found = repeated_passages(docs)
-    (row,) = found.collect()
+    row, loop = sorted(found.collect(), key=lambda r: r.doc_id)
+    # A word repeated in a row stays in document 4, but document 5 repeats document 4.
+    assert (loop.doc_id, loop.first_doc_id, loop.n_words, loop.start) == (5, 4, 400, 0)
     # The first sentence is joined with other words on either side, so it isn't the same unit.
     repeat = PASSAGE.upper()[PASSAGE.index("Sentence 1") :]
     assert (row.doc_id, row.first_doc_id, row.n_words) == (2, 1, 50)
     assert texts[2][row.start : row.end] == repeat
     left = {r.doc_id: r.text for r in without_passages(docs, found).collect()}
-    assert left == texts | {2: texts[2].replace(repeat, ""), None: PASSAGE}
+    assert left == texts | {2: texts[2].replace(repeat, ""), 5: " ", None: PASSAGE}
 
 
 def test_copies_keep_one(spark):
     docs = spark.createDataFrame([(i, PASSAGE, "x") for i in range(50)], SCHEMA)
     assert sorted(r.doc_id for r in repeated_passages(docs).collect()) == list(range(1, 50))
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_without_sentence_ends_are_found(spark):
+    rng = random.Random(3)
+
+    def prose(words: int) -> str:
+        return " ".join(rng.choice("abcdefghij") * rng.randint(1, 9) + rng.choice(["", "", "", ","]) for _ in range(words))
+
+    shared = [prose(60) for _ in range(40)]
+    docs = [(i, f"{prose(rng.randint(0, 40))} {shared[i % 40]} {prose(30)}", "x") for i in range(80)]
+    clean = [(100 + i, prose(150), "x") for i in range(40)]
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(docs + clean, SCHEMA)).collect()}
+    # Where punctuation is rare, the units of two copies can take long to fall in step.
+    assert found <= set(range(40, 80)) and len(found) >= 38
+
+
+def test_paragraph_repeated_within_its_document(spark):
+    docs = spark.createDataFrame([(1, f"{PASSAGE}\nSomething else stands between the two of them.\n{PASSAGE}", "x")], SCHEMA)
+    (row,) = repeated_passages(docs).collect()
+    assert (row.doc_id, row.first_doc_id, row.n_words) == (1, 1, 60)
