@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from onramp.llm.components import stored
+
 # Units of fewer words say too little to be looked up; they go with their neighbours.
 UNIT_WORDS = 5
 PASSAGE_WORDS = 25
@@ -62,7 +64,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id count as repeats of each other only where their places differ.
     """
     found = units(docs)
+    # Stored, so that the join below reads plain rows and can split a frequent digest over many tasks.
     originals = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("original")).where("n > 1").drop("n")
+    originals = stored(originals, "passage-originals")
     elsewhere = F.col("doc_id") != F.col("original.doc_id")
     repeats = found.join(originals, "digest").where(elsewhere | ((F.col("start") != F.col("original.start")) & (F.col("echo") == 0)))
     return (
