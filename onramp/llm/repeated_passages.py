@@ -1,58 +1,107 @@
 """Finds and removes passages that earlier documents already hold.
 
-Lines are cut into units of a few words, at punctuation where there is some, so that a
-passage that starts within a line soon falls into the same units everywhere. A unit's digest,
-taken without regard to case and spacing, is looked up over all documents; the
-occurrence with the smallest doc_id and place is the original, every other one a repeat.
-Neighbouring repeats form a passage. Passages of fewer than PASSAGE_WORDS words are
-common phrases and stay. So does a word or phrase that a document says over and over
-in a row, unless an earlier document does the same.
+A passage repeats earlier text if all its runs of PASSAGE_WORDS words occur there, taken
+without regard to case, spacing and line ends. Not every run is looked up: of WINDOW neighbouring
+ones, the run with the smallest digest is, and so are those that start or end with a
+sentence or line. The choice depends on the words alone, so copies agree on it
+wherever they stand: every copy of PASSAGE_WORDS + WINDOW - 1 words or more is found, less at
+most WINDOW - 1 words at either end. The occurrence of a run with the smallest doc_id
+and place is the original, every other one a repeat. Overlapping repeats form a passage.
+Shorter ones are common phrases and stay. So does a word or phrase that a document
+says over and over in a row, unless an earlier document does the same.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onramp.llm.components import stored
+from onramp.llm.words import byte_class, shingle_hashes, text_slices, word_hashes, word_spans
 
-# Units of fewer words say too little to be looked up; they go with their neighbours.
-UNIT_WORDS = 5
 PASSAGE_WORDS = 25
-# A unit ends at the first punctuation mark from its fifth word on, after 16 words, or at the line end.
-UNIT = re.compile(r"(?:\S+[^\S\n]+){4,15}?\S*[.!?,;:](?=\s|\Z)|(?:\S+[^\S\n]+){0,15}\S+")
-
-
-def _units(text: str) -> Iterator[tuple[int, int, int, int, bool]]:
-    """Digest, number of words, start and end of each unit worth looking up, and
-    whether it says the same as the unit before it."""
-    before = None
-    for m in UNIT.finditer(text):
-        words = m[0].split()
-        if len(words) >= UNIT_WORDS:
-            digest = hashlib.blake2b(" ".join(words).lower().encode(), digest_size=8).digest()
-            yield int.from_bytes(digest, signed=True), len(words), m.start(), m.end(), digest == before
-            before = digest
-
-
-def units(docs: DataFrame) -> DataFrame:
-    """(doc_id, unit, digest, words, start, end, echo) for all texts of `docs(doc_id, text)`."""
+# A power of two.
+WINDOW = 8
+# The longest phrase, in words, that counts as said over and over.
+ECHO_WORDS = 16
+BLANKS = byte_class(b" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f")
+OTHER_BLANKS = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+SENTENCE_ENDS = byte_class(b".!?")
+# First bytes of Chinese and Japanese characters. These scripts have no spaces, so each character is a word.
+UNSPACED = byte_class(bytes(range(0xE3, 0xEA)))
+
+
+def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_spans`, with a word for each character of a script without spaces."""
+    starts, ends, firsts = word_spans(data, bounds, BLANKS)
+    single = np.flatnonzero(UNSPACED[data])
+    if not len(single):
+        return starts, ends, firsts
+    cuts = np.unique(np.concatenate([single, single + 3]))
+    word = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(cuts > starts[word]) & (cuts < ends[word])]
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends, np.searchsorted(starts, bounds)
+
+
+def _smallest(digests: np.ndarray) -> np.ndarray:
+    """Marks the digests that are the smallest of some WINDOW neighbours."""
+    least = np.concatenate([np.full(WINDOW - 1, np.iinfo(np.uint64).max), digests])
+    step = 1
+    while step < WINDOW:
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        step *= 2
+    step = 1
+    while step < WINDOW:
+        least = np.maximum(least[:-step], least[step:])
+        step *= 2
+    return least == digests
+
+
+def _runs(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Text, first word, digest, start and end character of each run of words to look
+    up, and whether it goes on with what was said just before."""
+    starts, ends, firsts = _word_bounds(data, bounds)
+    if len(starts) < PASSAGE_WORDS:
+        return [np.zeros(0, np.int64)] * 6
+    digests = shingle_hashes(word_hashes(data, starts, ends), PASSAGE_WORDS)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+    whole = text[: len(digests)] == text[PASSAGE_WORDS - 1 :]
+    # No run crosses from text to text.
+    digests[~whole] = np.iinfo(np.uint64).max
+    last = SENTENCE_ENDS[data[ends - 1]]
+    before = np.searchsorted(starts, np.flatnonzero(data == ord("\n"))) - 1
+    last[before[before >= 0]] = True
+    chosen = _smallest(digests) | last[PASSAGE_WORDS - 1 :]
+    chosen[1:] |= last[: len(digests) - 1]
+    at = np.flatnonzero(chosen & whole)
+    echo = np.zeros(len(at), bool)
+    for back in range(1, ECHO_WORDS + 1):
+        echo |= (at >= back) & (digests[at - back] == digests[at])
+    # Characters before each byte.
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    own = characters[bounds[text[at]]]
+    return [text[at], at - firsts[text[at]], digests[at].view(np.int64), characters[starts[at]] - own, characters[ends[at + PASSAGE_WORDS - 1]] - own, echo.astype(np.int64)]
+
+
+def runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, word, digest, start, end, echo) for all texts of `docs(doc_id, text)`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = [(d, i, *u) for d, t in zip(batch["doc_id"][at : at + 500].to_pylist(), batch["text"][at : at + 500].to_pylist(), strict=True) for i, u in enumerate(_units(t or ""))]
-                values = np.array(rows, np.int64).reshape(len(rows), 7)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in values.T], names=["doc_id", "unit", "digest", "words", "start", "end", "echo"])
+            # Both steps keep the number of characters.
+            texts = pc.replace_substring_regex(pc.utf8_lower(batch["text"].cast(pa.large_string())), OTHER_BLANKS, " ")
+            for first, data, bounds in text_slices(texts):
+                text, *values = _runs(data, bounds)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(first + text)), *map(pa.array, values)], names=["doc_id", "word", "digest", "start", "end", "echo"])
 
     named = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return named.mapInArrow(run, "doc_id long, unit long, digest long, words long, start long, end long, echo long")
+    return named.mapInArrow(run, "doc_id long, word long, digest long, start long, end long, echo long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -60,21 +109,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     that repeats earlier text; start and end are characters of the text, end exclusive.
 
     first_doc_id is the document that holds the original of the passage's first
-    unit. Null texts and rows without a doc_id have no passages; rows that share a
+    words. Null texts and rows without a doc_id have no passages; rows that share a
     doc_id count as repeats of each other only where their places differ.
     """
-    found = units(docs)
+    found = runs(docs)
     # Stored, so that the join below reads plain rows and can split a frequent digest over many tasks.
     originals = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("original")).where("n > 1").drop("n")
     originals = stored(originals, "passage-originals")
     elsewhere = F.col("doc_id") != F.col("original.doc_id")
     repeats = found.join(originals, "digest").where(elsewhere | ((F.col("start") != F.col("original.start")) & (F.col("echo") == 0)))
+    places = Window.partitionBy("doc_id").orderBy("word")
+    apart = F.col("word") - F.lag("word").over(places) > PASSAGE_WORDS
     return (
-        repeats.withColumn("run", F.col("unit") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("unit")))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min_by("original.doc_id", "unit").alias("first_doc_id"))
-        .where(F.col("n_words") >= PASSAGE_WORDS)
-        .drop("run")
+        repeats.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+        .withColumn("passage", F.sum("apart").over(places))
+        .groupBy("doc_id", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (F.max("word") - F.min("word") + PASSAGE_WORDS).alias("n_words"),
+            F.min_by("original.doc_id", "word").alias("first_doc_id"),
+        )
+        .drop("passage")
     )
 
 

@@ -23,10 +23,10 @@ def test_later_occurrence_goes_with_its_place(spark):
     row, loop = sorted(found.collect(), key=lambda r: r.doc_id)
     # A word repeated in a row stays in document 4, but document 5 repeats document 4.
     assert (loop.doc_id, loop.first_doc_id, loop.n_words, loop.start) == (5, 4, 400, 0)
-    # The first sentence is joined with other words on either side, so it isn't the same unit.
-    repeat = PASSAGE.upper()[PASSAGE.index("Sentence 1") :]
-    assert (row.doc_id, row.first_doc_id, row.n_words) == (2, 1, 50)
-    assert texts[2][row.start : row.end] == repeat
+    # The first sentence has other words before it, so some of its first words may be left.
+    repeat = texts[2][row.start : row.end]
+    assert (row.doc_id, row.first_doc_id, row.n_words) == (2, 1, len(repeat.split()))
+    assert PASSAGE.upper().endswith(repeat) and row.n_words >= 50
     left = {r.doc_id: r.text for r in without_passages(docs, found).collect()}
     assert left == texts | {2: texts[2].replace(repeat, ""), 5: " ", None: PASSAGE}
 
@@ -47,8 +47,30 @@ def test_passages_without_sentence_ends_are_found(spark):
     docs = [(i, f"{prose(rng.randint(0, 40))} {shared[i % 40]} {prose(30)}", "x") for i in range(80)]
     clean = [(100 + i, prose(150), "x") for i in range(40)]
     found = {r.doc_id for r in repeated_passages(spark.createDataFrame(docs + clean, SCHEMA)).collect()}
-    # Where punctuation is rare, the units of two copies can take long to fall in step.
-    assert found <= set(range(40, 80)) and len(found) >= 38
+    assert found == set(range(40, 80))
+
+
+def test_passages_without_punctuation_are_found_at_any_offset(spark):
+    rng = random.Random(5)
+
+    def prose(words: int, lines: int = 1000) -> str:
+        return "".join("".join(rng.choices("abcdefghij", k=6)) + ("\n" if i % lines == lines - 1 else " ") for i in range(words))
+
+    shared = [prose(60) for _ in range(20)]
+    docs = [(i, prose(7), shared[i]) for i in range(20)] + [(20 + i, prose(8 + i), shared[i]) for i in range(20)]
+    # The same words in lines of another length.
+    docs += [(40 + i, prose(3), "\n".join(shared[i].rsplit(" ", i + 2))) for i in range(20)]
+    # A list in lines of three words, and an invented text in a script without spaces.
+    entries, signs = prose(90, 3), "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(80))
+    docs += [(60, "", entries), (61, "", entries), (62, "", signs), (63, prose(5), signs)]
+    texts = {i: start + text + prose(9) for i, start, text in docs}
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA)).collect()}
+    assert sorted(found) == [*range(20, 60), 61, 63]
+    for i, start, text in docs:
+        if i in found:
+            repeat = texts[i][found[i].start : found[i].end]
+            assert repeat in start + text + " " and repeat in text
+            assert found[i].n_words >= (len(text) if i == 63 else len(text.split())) - 30
 
 
 def test_paragraph_repeated_within_its_document(spark):
