@@ -7,8 +7,9 @@ sentence or line. The choice depends on the words alone, so copies agree on it
 wherever they stand: every copy of PASSAGE_WORDS + WINDOW - 1 words or more is found, less at
 most WINDOW - 1 words at either end. The occurrence of a run with the smallest doc_id
 and place is the original, every other one a repeat. Overlapping repeats form a passage.
-Shorter ones are common phrases and stay. So does a word or phrase that a document
-says over and over in a row, unless an earlier document does the same.
+Shorter ones are common phrases and stay. So does a single word that a document says
+over and over in a row, unless an earlier document does the same; of a line or phrase
+said over and over, only the first stays.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from onramp.llm.words import byte_class, shingle_hashes, text_slices, word_hashe
 PASSAGE_WORDS = 25
 # A power of two.
 WINDOW = 8
-# The longest phrase, in words, that counts as said over and over.
-ECHO_WORDS = 16
 BLANKS = byte_class(b" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f")
 OTHER_BLANKS = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SENTENCE_ENDS = byte_class(b".!?")
@@ -65,11 +64,12 @@ def _smallest(digests: np.ndarray) -> np.ndarray:
 
 def _runs(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Text, first word, digest, start and end character of each run of words to look
-    up, and whether it goes on with what was said just before."""
+    up, and whether it says a single word over and over."""
     starts, ends, firsts = _word_bounds(data, bounds)
     if len(starts) < PASSAGE_WORDS:
         return [np.zeros(0, np.int64)] * 6
-    digests = shingle_hashes(word_hashes(data, starts, ends), PASSAGE_WORDS)
+    words = word_hashes(data, starts, ends)
+    digests = shingle_hashes(words, PASSAGE_WORDS)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
     whole = text[: len(digests)] == text[PASSAGE_WORDS - 1 :]
     # No run crosses from text to text.
@@ -80,9 +80,8 @@ def _runs(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     chosen = _smallest(digests) | last[PASSAGE_WORDS - 1 :]
     chosen[1:] |= last[: len(digests) - 1]
     at = np.flatnonzero(chosen & whole)
-    echo = np.zeros(len(at), bool)
-    for back in range(1, ECHO_WORDS + 1):
-        echo |= (at >= back) & (digests[at - back] == digests[at])
+    changes = np.concatenate([[0], np.cumsum(words[1:] != words[:-1])])
+    echo = changes[at] == changes[at + PASSAGE_WORDS - 1]
     # Characters before each byte.
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     own = characters[bounds[text[at]]]

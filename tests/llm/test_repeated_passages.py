@@ -77,3 +77,10 @@ def test_paragraph_repeated_within_its_document(spark):
     docs = spark.createDataFrame([(1, f"{PASSAGE}\nSomething else stands between the two of them.\n{PASSAGE}", "x")], SCHEMA)
     (row,) = repeated_passages(docs).collect()
     assert (row.doc_id, row.first_doc_id, row.n_words) == (1, 1, 60)
+
+
+def test_of_a_line_repeated_in_a_row_only_the_first_stays(spark):
+    line = "Read the notice on the door before you enter\n"
+    docs = spark.createDataFrame([(1, "A new start. " + line * 12 + "The end.", "x"), (2, "no " * 60 + "yes " + "no " * 60, "x")], SCHEMA)
+    left = {r.doc_id: r.text for r in without_passages(docs, repeated_passages(docs)).collect()}
+    assert left == {1: f"A new start. {line}\nThe end.", 2: "no " * 60 + "yes " + "no " * 60}
