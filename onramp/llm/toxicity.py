@@ -5,6 +5,8 @@ short vector, and the product of two terms' vectors is the weight of their
 meeting in one text. So an insult can weigh more next to the mention of a
 group, which a sum of single weights can't express. All pairs of a text are summed in
 linear time: half of the squared sum of the vectors less the sum of their squares.
+Terms that tell nothing by themselves, such as the name of a group, have no weight of their own
+but a link, a vector that counts where they meet a term that does tell.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from onramp.llm.words import byte_class, text_slices, word_hashes, word_spans
 BUCKETS, FACTORS = 1 << 20, 4
 # Labelled documents that the machine learns from, and the longest of them, in bytes.
 TRAINING_ROWS, TRAINING_BYTES = 12000, 16384
-# A term needs this many training documents, and a share of toxic ones this many
-# standard deviations from the usual one, to get a weight.
+# A term needs this many training documents to get a link, and also a share of toxic
+# ones this many standard deviations from the usual one to get a weight and a vector.
 TERM_DOCS, TERM_DEVIATION = 2, 4.0
 # Words also count by their first bytes, so that inflected forms of one word meet.
 STEM = 4
@@ -68,53 +70,70 @@ class FactorizationMachine:
     bias: float
     weights: np.ndarray  # BUCKETS
     vectors: np.ndarray  # BUCKETS x FACTORS
+    links: np.ndarray  # BUCKETS x FACTORS; for meetings of a telling term with another one
+    telling: np.ndarray  # BUCKETS
+
+    def meetings(self, found: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of the links of each text's telling terms, and of its other terms."""
+        links, telling = self.links[found], self.telling[found][:, None]
+        return _sums(links * telling, firsts), _sums(links * ~telling, firsts)
 
     def logits(self, found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         v = self.vectors[found]
         pairs = (_sums(v, firsts) ** 2).sum(1) - _sums((v * v).sum(1), firsts)
-        return self.bias + _sums(self.weights[found], firsts) + pairs / 2
+        told, others = self.meetings(found, firsts)
+        return self.bias + _sums(self.weights[found], firsts) + pairs / 2 + (told * others).sum(1)
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return sigmoid(self.logits(*terms(data, bounds)))
 
 
-def _telling(found: np.ndarray, marks: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Marks the terms whose documents are toxic clearly more or less often than others."""
+def _telling(found: np.ndarray, marks: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the terms with enough documents, and those of them whose documents are
+    toxic clearly more or less often than others."""
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
     docs = np.bincount(found, minlength=BUCKETS)
     toxic = np.bincount(found, marks, BUCKETS)
-    return (docs >= TERM_DOCS) & (np.abs(toxic - docs * share) >= TERM_DEVIATION * np.sqrt(docs * share * (1 - share)))
+    known = docs >= TERM_DOCS
+    return known, known & (np.abs(toxic - docs * share) >= TERM_DEVIATION * np.sqrt(docs * share * (1 - share)))
 
 
 def train(texts: list[bytes], labels: np.ndarray) -> FactorizationMachine:
     """Fits the machine to texts with labels 0 and 1 by AdaGrad on the log loss."""
     rng = np.random.default_rng(SEED)
     found, firsts = _all_terms(texts)
-    known = _telling(found, np.repeat(labels, np.diff(firsts)), labels)
-    firsts = np.concatenate([[0], np.cumsum(known[found])])[firsts]
-    found = found[known[found]]
+    known, telling = _telling(found, np.repeat(labels, np.diff(firsts)), labels)
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
-    machine = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, FACTORS), np.float32))
-    machine.vectors[known] = rng.normal(0, 0.01, (known.sum(), FACTORS))
-    seen_w, seen_v = np.full(BUCKETS, 1e-2, np.float32), np.full((BUCKETS, FACTORS), 1e-2, np.float32)
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(texts))
-        for at in range(0, len(order), BATCH):
-            part = order[at : at + BATCH]
-            ids = [found[firsts[i] : firsts[i + 1]] for i in part]
-            own = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate(ids)
-            error = sigmoid(machine.logits(flat, own)) - labels[part]
-            rows = np.repeat(np.arange(len(part)), np.diff(own))
-            v = machine.vectors[flat]
-            slopes = error[rows, None] * (_sums(v, own)[rows] - v)
-            touched, place = np.unique(flat, return_inverse=True)
-            for table, seen, slope in ((machine.weights, seen_w, error[rows][:, None]), (machine.vectors, seen_v, slopes)):
-                g = np.stack([np.bincount(place, s, len(touched)) for s in slope.T], 1).reshape(-1, *table.shape[1:]) / len(part)
-                seen[touched] += g * g
-                rate = RATE / np.sqrt(seen[touched])
-                moved = table[touched] - rate * g
-                table[touched] = np.sign(moved) * np.maximum(np.abs(moved) - rate * SHRINK, 0)
+    machine = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(BUCKETS, np.float32), *np.zeros((2, BUCKETS, FACTORS), np.float32), telling)
+    seen_w = np.full(BUCKETS, 1e-2, np.float32)
+    # The telling terms learn first and then stay, so that links only take up what these leave unexplained.
+    for vectors, usable in ((machine.vectors, telling), (machine.links, known)):
+        vectors[usable] = rng.normal(0, 0.01, (usable.sum(), FACTORS))
+        seen_v = np.full((BUCKETS, FACTORS), 1e-2, np.float32)
+        begins = np.concatenate([[0], np.cumsum(usable[found])])[firsts]
+        used = found[usable[found]]
+        for _ in range(EPOCHS):
+            order = rng.permutation(len(texts))
+            for at in range(0, len(order), BATCH):
+                part = order[at : at + BATCH]
+                ids = [used[begins[i] : begins[i + 1]] for i in part]
+                own = np.cumsum([0, *map(len, ids)])
+                flat = np.concatenate(ids)
+                error = sigmoid(machine.logits(flat, own)) - labels[part]
+                rows = np.repeat(np.arange(len(part)), np.diff(own))
+                if vectors is machine.links:
+                    told, others = machine.meetings(flat, own)
+                    steps = [(vectors, seen_v, error[rows, None] * np.where(telling[flat][:, None], others[rows], told[rows]))]
+                else:
+                    v = vectors[flat]
+                    steps = [(machine.weights, seen_w, error[rows][:, None]), (vectors, seen_v, error[rows, None] * (_sums(v, own)[rows] - v))]
+                touched, place = np.unique(flat, return_inverse=True)
+                for table, seen, slope in steps:
+                    g = np.stack([np.bincount(place, s, len(touched)) for s in slope.T], 1).reshape(-1, *table.shape[1:]) / len(part)
+                    seen[touched] += g * g
+                    rate = RATE / np.sqrt(seen[touched])
+                    moved = table[touched] - rate * g
+                    table[touched] = np.sign(moved) * np.maximum(np.abs(moved) - rate * SHRINK, 0)
     return machine
 
 

@@ -38,6 +38,18 @@ def test_pairs_of_terms_count_beyond_single_terms():
     assert (scores >= 0.5).tolist() == [True, False, False, False]
 
 
+def test_a_term_that_is_neutral_by_itself_counts_next_to_others():
+    # Made-up rule: "remark" is harmful only next to "crowd", "slander" only without it, so "crowd" alone tells nothing.
+    texts, labels = [], []
+    for i in range(2400):
+        crowd, other = i % 2, ["remark", "slander", "", ""][i // 2 % 4]
+        texts.append(" ".join(["crowd"] * crowd + [other, f"filler{i % 37}"]).encode())
+        labels.append(other == ("remark" if crowd else "slander"))
+    machine = train(texts, np.array(labels, np.float32))
+    scores = machine.score(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert ((scores >= 0.5) == labels).all()
+
+
 def test_long_texts_are_judged_whole():
     rng = np.random.default_rng(0)
     good = [b"plain words stand here " * n for n in rng.integers(1, 20, 60)]
