@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.llm.decontamination import contamination
+from onramp.llm.filter_audit import filter_audit
 from onramp.llm.near_duplicates import near_duplicate_groups
 from onramp.llm.quality import fit_quality, quality_scores
 from onramp.llm.repeated_passages import repeated_passages
@@ -118,3 +119,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, per language."""
+    return filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
