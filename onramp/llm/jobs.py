@@ -21,6 +21,7 @@ from onramp.llm.repeated_passages import repeated_passages
 from onramp.llm.secret_scan import secret_spans
 from onramp.llm.sentencepiece_coding import encode_and_decode
 from onramp.llm.sharding import byte_shards
+from onramp.llm.token_alignment import aligned_tokens
 from onramp.llm.toxicity import fit_toxicity, toxicity_scores
 from onramp.llm.vector_search import top_k
 
@@ -124,3 +125,10 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove in each of their 120 orders, per language."""
     return filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, with a digest of their groups."""
+    found = aligned_tokens(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
