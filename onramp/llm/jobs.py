@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from onramp.llm.decontamination import contamination
 from onramp.llm.filter_audit import filter_audit
+from onramp.llm.language_id import fit_languages, predicted_languages
 from onramp.llm.near_duplicates import near_duplicate_groups
 from onramp.llm.quality import fit_quality, quality_scores
 from onramp.llm.repeated_passages import repeated_passages
@@ -132,3 +133,10 @@ def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     found = aligned_tokens(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from learning."""
+    docs = table(spark, data_dir, "documents")
+    found = predicted_languages(docs, fit_languages(docs.where(fold(5) != 0)))
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score")
