@@ -51,20 +51,41 @@ def description(text: np.ndarray) -> np.ndarray:
     return np.sqrt(counts / max(counts.sum(), 1))
 
 
-def support_vector_machine(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Weights of a linear machine that tells rows with sign 1 from those with -1, by dual
-    coordinate descent on the squared hinge loss. Both signs weigh the same together."""
+@dataclass
+class Rows:
+    """Descriptions without their zeros: places and values of each."""
+
+    places: list[np.ndarray]
+    values: list[np.ndarray]
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Rows:
+        rows = cls([], [])
+        for text in texts:
+            full = description(np.frombuffer(text, np.uint8))
+            rows.places.append(np.flatnonzero(full).astype(np.int32))
+            rows.values.append(full[rows.places[-1]].astype(np.float32))
+        return rows
+
+    def mean(self, these: np.ndarray) -> np.ndarray:
+        total = np.zeros(BUCKETS)
+        for i in these:
+            total[self.places[i]] += self.values[i]
+        return total / len(these)
+
+
+def support_vector_machine(rows: Rows, these: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Weights of a linear machine that tells the rows with sign 1 from those with -1 among
+    `these`, by dual coordinate descent on the squared hinge loss. Both signs weigh the same together."""
     rng = np.random.default_rng(SEED)
-    weights, dual = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    weights, dual = np.zeros(BUCKETS), np.zeros(len(these))
     slack = np.where(signs > 0, (signs > 0).mean(), (signs < 0).mean()) / COST
-    used = [np.flatnonzero(r) for r in rows]
-    values = [r[u] for r, u in zip(rows, used, strict=True)]
     for _ in range(PASSES):
-        for i in rng.permutation(len(rows)):
-            own, x = used[i], values[i]
-            slope = signs[i] * (weights[own] @ x) - 1 + slack[i] * dual[i]
+        for i in rng.permutation(len(these)):
+            places, x = rows.places[these[i]], rows.values[these[i]]
+            slope = signs[i] * (weights[places] @ x) - 1 + slack[i] * dual[i]
             moved = max(dual[i] - slope / (x @ x + slack[i]), 0.0)
-            weights[own] += (moved - dual[i]) * signs[i] * x
+            weights[places] += (moved - dual[i]) * signs[i] * x
             dual[i] = moved
     return weights
 
@@ -112,15 +133,16 @@ def train(texts: list[bytes], languages: list[str]) -> LanguageModel:
     """Fits the model to lower-case UTF-8 texts and the language of each."""
     names = sorted(set(languages))
     own = np.array([names.index(x) for x in languages], int)
-    rows = np.array([description(np.frombuffer(t, np.uint8)) for t in texts], np.float32).reshape(-1, BUCKETS)
-    groups = families(np.array([rows[own == i].mean(0) for i in range(len(names))]).reshape(-1, BUCKETS))
+    rows, every = Rows.of(texts), np.arange(len(texts))
+    groups = families(np.array([rows.mean(every[own == i]) for i in range(len(names))]).reshape(-1, BUCKETS))
     pairs = [ab for group in groups for ab in combinations(group, 2)]
-    family_weights = [support_vector_machine(rows, np.where(np.isin(own, g), 1, -1)) for g in groups] if len(groups) > 1 else [np.zeros(BUCKETS)] * len(groups)
-    pair_weights = []
+    rivals = len(groups) > 1
+    of_families = [support_vector_machine(rows, every, np.where(np.isin(own, g), 1, -1)) if rivals else np.zeros(BUCKETS) for g in groups]
+    of_pairs = []
     for a, b in pairs:
-        these = (own == a) | (own == b)
-        pair_weights.append(support_vector_machine(rows[these], np.where(own[these] == a, 1, -1)))
-    return LanguageModel(names, groups, np.array(family_weights).reshape(-1, BUCKETS).T, pairs, np.array(pair_weights).reshape(-1, BUCKETS).T)
+        these = every[(own == a) | (own == b)]
+        of_pairs.append(support_vector_machine(rows, these, np.where(own[these] == a, 1, -1)))
+    return LanguageModel(names, groups, np.array(of_families).reshape(-1, BUCKETS).T, pairs, np.array(of_pairs).reshape(-1, BUCKETS).T)
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -129,11 +151,15 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     Learns from TRAINING_ROWS texts at most, drawn by a hash of doc_id and spread over the
     languages; only the text and its language are seen."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # A first draw by the size of each language keeps about twice the rows needed, so few texts are shuffled.
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("rows"))
+    draw = F.xxhash64(F.col("doc_id").cast("string"))
+    drawn = usable.select("doc_id", "text", "lang", draw.alias("draw")).join(sizes, "lang")
+    drawn = drawn.where((F.col("draw") / 2.0**64 + 0.5) * F.col("rows") < 2 * TRAINING_ROWS)
     start = F.greatest(F.lit(1), ((F.length("text") - TRAINING_CHARACTERS) / 2).cast("int") + 1)
-    drawn = usable.select("lang", F.xxhash64(F.col("doc_id").cast("string")).alias("draw"), "doc_id", F.substring("text", start, F.lit(TRAINING_CHARACTERS)).alias("text"))
-    drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "text")))
-    # The first condition lets every task drop what can't be drawn before the shuffle.
-    rows = drawn.where(F.col("place") <= TRAINING_ROWS).orderBy("place", "lang").limit(TRAINING_ROWS).select(F.lower("text"), "lang").collect()
+    stretch = drawn.select("lang", F.lower(F.substring("text", start, F.lit(TRAINING_CHARACTERS))).alias("text"), "draw", "doc_id")
+    places = stretch.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "text")))
+    rows = places.orderBy("place", "lang").limit(TRAINING_ROWS).select("text", "lang").collect()
     return train([text.encode() for text, _ in rows], [lang for _, lang in rows])
 
 
