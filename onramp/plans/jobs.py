@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.operators import activity, approx, audit, conversion, firsts, lines, metrics, stats, survival
-from onramp.operators import propensity
+from onramp.operators import propensity, restatements
 from onramp.operators.split import split_events
 from onramp.plans import incremental
 from onramp.plans.report import report_stored_tables, run_weekly_report
@@ -454,3 +454,13 @@ def conversion_by_normalized_channel(spark: SparkSession, data_dir: str) -> Data
 def weekly_next_week_with_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-week weekly summary, flagging cohorts whose next week has ended."""
     return metrics.weekly_next_week_with_completeness(users(spark, data_dir), _data_end(spark, data_dir))
+
+
+# ---- how figures, users and volumes develop ------------------------------------------------
+
+
+def conversion_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery day changed the weekly same-week figures."""
+    return restatements.conversion_restatements(
+        registrations(spark, data_dir), app_loads(spark, data_dir), event_lines(spark, data_dir), event_files(spark, data_dir)
+    )
