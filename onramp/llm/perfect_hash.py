@@ -14,6 +14,7 @@ from onramp.llm.words import mix
 
 WORD = np.uint64(64)
 ONE = np.uint64(1)
+HALF = np.uint64(32)
 # Places per key that is left, at each level.
 ROOM = 2
 
@@ -36,7 +37,7 @@ class PerfectHash:
 
     @staticmethod
     def _places(keys: np.ndarray, level: int, words: int) -> np.ndarray:
-        return mix(keys ^ mix(np.array([level]))) % np.uint64(64 * words)
+        return ((mix(keys ^ mix(np.array([level]))) >> HALF) * np.uint64(64 * words)) >> HALF
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key; -1 for some keys that weren't given."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from onramp.llm.token_counts import PATTERN
 PAIRS = 4_000_000
 # Numbers per row of a dense vector, and vectors' branches in the tree.
 BLOCK, BRANCHES = 1 << 14, 16
-# Distinct pairs that a task adds up before it hands them on.
+# Links that a task adds up before it hands them on.
 HELD = 1_000_000
 # Documents aligned at a time.
 ROWS = 500
@@ -73,6 +74,12 @@ class Vocabularies:
         return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
 
+@lru_cache(maxsize=1)
+def vocabularies(byte_level: bytes, pieces: bytes) -> Vocabularies:
+    """Made once per Python process, which serves many tasks."""
+    return Vocabularies(byte_level, pieces)
+
+
 @dataclass
 class Alignment:
     """Links and groups of a batch of encoded documents, one document after the other."""
@@ -93,11 +100,18 @@ def align(a: np.ndarray, a_firsts: np.ndarray, a_sizes: np.ndarray, b: np.ndarra
     """Both id lists cover the same bytes. Between two neighbouring token ends, of either
     kind, lies the overlap of exactly one A and one B token, so each end stands for one link."""
     a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-    ends = np.union1d(a_ends, b_ends)
-    texts = np.concatenate([[0], a_ends])[a_firsts]
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    pairs = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
-    return Alignment(pairs, np.searchsorted(ends, texts, "right"), np.searchsorted(common, texts, "right"), np.searchsorted(common, a_ends), np.searchsorted(common, b_ends))
+    marks = np.zeros(a_ends[-1] + 1 if len(a) else 1, np.uint8)
+    marks[a_ends] = 1
+    marks[b_ends] += 2
+    ends = np.flatnonzero(marks)
+    marks = marks[ends]
+    of_a, of_b, common = marks & 1, marks >> 1, marks == 3
+    pairs = a[np.cumsum(of_a) - of_a].astype(np.int64) << 32 | b[np.cumsum(of_b) - of_b]
+    group = np.cumsum(common)
+    texts = np.searchsorted(ends, np.concatenate([[0], a_ends])[a_firsts], "right")
+    groups = np.concatenate([[0], group])[texts]
+    group -= common
+    return Alignment(pairs, texts, groups, group[of_a == 1], group[of_b == 1])
 
 
 class Written:
@@ -154,7 +168,7 @@ class TokenAlignment:
         files = self.files
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            both = Vocabularies(*files.value)
+            both = vocabularies(*files.value)
             for batch in batches:
                 for first in range(0, len(batch), ROWS):
                     part = batch.slice(first, ROWS)
@@ -168,24 +182,24 @@ class TokenAlignment:
         return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, a array<int>, b array<int>")
 
     def link_counts(self, encoded: DataFrame) -> DataFrame:
-        """(pair, n): links per pair, added up within each task as far as HELD distinct pairs allow."""
+        """(pair, n): links per pair, added up over HELD links at a time."""
         a_sizes, b_sizes = self.sizes
 
+        def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
+            distinct = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in distinct], names=["pair", "n"])
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, n = np.zeros((2, 0), np.int64)
+            held: list[np.ndarray] = []
             for batch in batches:
-                for first in range(0, len(batch), 2 * ROWS):
-                    part = batch.slice(first, 2 * ROWS)
+                for first in range(0, len(batch), ROWS):
+                    part = batch.slice(first, ROWS)
                     a, a_firsts = _offsets(part.column("a"))
-                    own, own_n = np.unique(align(a, a_firsts, a_sizes, _offsets(part.column("b"))[0], b_sizes).pairs, return_counts=True)
-                    held, place = np.unique(np.concatenate([held, own]), return_inverse=True)
-                    total = np.zeros(len(held), np.int64)
-                    np.add.at(total, place, np.concatenate([n, own_n]))
-                    n = total
-                    if len(held) > HELD:
-                        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(n)], names=["pair", "n"])
-                        held, n = np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(n)], names=["pair", "n"])
+                    held.append(align(a, a_firsts, a_sizes, _offsets(part.column("b"))[0], b_sizes).pairs)
+                    if sum(map(len, held)) > HELD:
+                        yield counted(held)
+                        held = []
+            yield counted(held)
 
         return encoded.select("a", "b").mapInArrow(run, "pair long, n long")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from onramp.functions import json_long, json_string, json_time
 from onramp.functions.jsonline import INTEGER_KINDS
 from onramp.operators.audit import normalize_label
-from onramp.operators.split import APP_LOADED, REGISTERED, object_lines, parse_lines, read_events, split_events
+from onramp.operators.split import APP_LOADED, REGISTERED, event_fields, object_lines, parse_lines, read_events, split_events
 from onramp.functions import first_row_key
 
 KEY = "initiator_id"
@@ -22,8 +22,8 @@ STATUSES = ("blank", "not_json", "no_event", "other_event", "bad_id", "bad_time"
 QUARANTINED = ("not_json", "no_event", "bad_id", "bad_time")
 
 
-def line_status(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
-    """One validation status per line, the first that applies of STATUSES."""
+def checked_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """`keep`, the line, its validation status (the first that applies of STATUSES) and its event fields."""
     parsed = parse_lines(lines, "line", (*keep, "line"))
     obj = F.col("obj")
     event = json_string(obj, "event")
@@ -36,7 +36,12 @@ def line_status(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_
         .when(json_time(obj, "timestamp").isNull(), "bad_time")
         .otherwise("ok")
     )
-    return parsed.select(*keep, "line", status.alias("status"))
+    return parsed.select(*keep, "line", status.alias("status"), *event_fields())
+
+
+def line_status(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """`keep`, the line and its validation status."""
+    return checked_lines(lines, keep).select(*keep, "line", "status")
 
 
 def validate_event_lines(lines: DataFrame) -> DataFrame:

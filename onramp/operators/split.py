@@ -78,7 +78,12 @@ def split_events(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     device_type, derived_tstamp_day. channel is kept only on registrations and
     device_type only on loads. Repeated lines give repeated rows.
     """
-    events = read_events(lines, line_col, keep).where(F.col("event").isin(REGISTERED, APP_LOADED))
+    return split_rows(read_events(lines, line_col, keep), keep)
+
+
+def split_rows(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The registrations and app loads among events of any kind, as `split_events` returns them."""
+    events = events.where(F.col("event").isin(REGISTERED, APP_LOADED))
     is_reg = F.col("event") == REGISTERED
     return events.select(
         *keep,

@@ -333,10 +333,8 @@ def validate_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the good lines into the day tables, writes the bad ones to a table
     of their own and returns that."""
-    out = scratch_dir(spark, "quarantine_bad_lines")
-    incremental.split_deliveries(event_lines(spark, data_dir), f"{out}/events")
-    lines.quarantine_bad_lines(event_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    _, quarantine = incremental.split_and_quarantine(event_lines(spark, data_dir), scratch_dir(spark, "quarantine_bad_lines"))
+    return spark.read.parquet(quarantine)
 
 
 def reconcile_file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from onramp.sources.schemas import APP_LOADS, REGISTRATIONS
 
 # ISO-8601 with the full microsecond fraction and an explicit zone ('Z').
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Names the folder of a partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_partitioned(
     df: DataFrame,
@@ -43,6 +47,19 @@ def write_partitioned(
     )
 
 
+def empty_partitions(path: str, partitions: DataFrame, schema: StructType) -> None:
+    """Leaves no rows in the given partitions of the table at `path`.
+
+    A rewrite of single partitions can't do that, as it only touches partitions that it has
+    rows for. `partitions` holds the partition columns, outermost first; their values are dates, week
+    labels or table names, which folders are named by as they are.
+    """
+    columns = StructType([f for f in schema.fields if f.name not in partitions.columns])
+    for values in partitions.collect():
+        folder = "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in values.asDict().items())
+        partitions.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 def event_table_path(root: str, table_name: str) -> str:
     """Location of one stored event table under a split-output root."""
     return f"{root.rstrip('/')}/table_name={table_name}"

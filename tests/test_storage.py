@@ -188,3 +188,26 @@ def test_merge_finishes_an_interrupted_swap(spark, deliveries, monkeypatch):
         incremental.merge_new_events(spark, df, root, work)
     monkeypatch.setattr(incremental, "write_event_tables", write)
     assert_same_rows(incremental.merge_new_events(spark, df, root, work).collect(), expected)
+
+
+def test_a_file_announced_before_its_lines_arrive_is_taken_in_later(spark, deliveries):
+    df, files = deliveries
+    root = fresh()
+    early = df.where("source_file <> 'raw/f1.jsonl'")
+    incremental.ingest_announced_files(spark, files, early, root)
+    incremental.ingest_announced_files(spark, files, df, root)
+    assert incremental.ingest_announced_files(spark, files, df, root) == 0
+    whole = fresh()
+    incremental.ingest_announced_files(spark, files, df, whole)
+    assert_same_rows(incremental.read_ingested(spark, root).collect(), incremental.read_ingested(spark, whole).collect())
+
+
+def test_quarantined_lines_stay_out_of_the_day_tables(spark):
+    # Made up: a good line, one without a usable id, one with a junk time, and text.
+    texts = ['{"event":"registered","timestamp":"2024-10-01T10:00:00Z","initiator_id":31}',
+             '{"event":"registered","timestamp":"2024-10-01T10:00:00Z","initiator_id":"31"}',
+             '{"event":"app_loaded","timestamp":"soon","initiator_id":31}', "oops", "", '{"event":"page_viewed"}']
+    paths, quarantine = incremental.split_and_quarantine(lines(spark, texts), fresh())
+    assert {r.line_number: r.status for r in spark.read.parquet(quarantine).collect()} == {2: "bad_id", 3: "bad_time", 4: "not_json"}
+    regs, loads = incremental.read_split_tables(spark, paths["user_registration"].rsplit("/", 1)[0])
+    assert [r.initiator_id for r in regs.collect()] == [31] and loads.count() == 0
