@@ -12,7 +12,7 @@ from onramp.plans.incremental import read_split_tables
 from onramp.plans.report import run_weekly_report
 from onramp.sources.schemas import APP_LOADS, EVENT_LINES, REGISTRATIONS, SPLIT_EVENT
 from onramp.sources.tables import read_table, read_table_or_empty
-from onramp.sources.writers import empty_partitions, write_event_tables, write_partitioned
+from onramp.sources.writers import empty_partitions, write_event_tables
 
 DAYS = ("table_name", "derived_tstamp_day")
 PLACE = ("source_file", "line_number")
@@ -87,7 +87,7 @@ def _stage(spark: SparkSession, listed: DataFrame, root: str, work: str, number:
 
     days = removed.select(*DAYS).distinct()
     left = stored.join(days, [stored[c].eqNullSafe(days[c]) for c in DAYS], "left_semi").join(listed, KEY, "left_anti")
-    write_partitioned(left.select(*SPLIT_EVENT.fieldNames()), f"{own}/events", DAYS)
+    left.select(*SPLIT_EVENT.fieldNames()).write.mode("overwrite").parquet(f"{own}/events")
     if not named.isEmpty():
         lines.join(named, list(PLACE), "left_anti").write.mode("overwrite").parquet(f"{own}/lines")
     _note(spark, work, number, "staged")
@@ -96,7 +96,7 @@ def _stage(spark: SparkSession, listed: DataFrame, root: str, work: str, number:
 def _replace(spark: SparkSession, root: str, work: str, number: int) -> None:
     """Puts the staged days and lines in place; doing it again changes nothing."""
     own = f"{work}/erasure-{number}"
-    left = read_table_or_empty(spark, f"{own}/events", SPLIT_EVENT)
+    left = read_table(spark, f"{own}/events", SPLIT_EVENT)
     write_event_tables(left, root, replace="partitions")
     days, kept = spark.read.parquet(f"{own}/removed").select(*DAYS).distinct(), left.select(*DAYS).distinct()
     empty_partitions(root, days.join(kept, [days[c].eqNullSafe(kept[c]) for c in DAYS], "left_anti"), SPLIT_EVENT)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.operators import activity, approx, audit, conversion, firsts, lines, metrics, stats, survival
-from onramp.operators import propensity, restatements
-from onramp.operators.split import split_events
-from onramp.plans import incremental
+from onramp.operators import attribution, overlap, paths, propensity, restatements, volume
+from onramp.operators.split import app_loads_of, split_events
+from onramp.plans import incremental, uniques
 from onramp.plans.report import report_stored_tables, run_weekly_report
 from onramp.sources import tables
 from onramp.sources.schemas import APP_LOADED, APP_LOADS, REGISTRATIONS, USER_REGISTRATION
@@ -407,8 +407,6 @@ def split_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_app_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """app_loaded rows split from the delivered lines, not stored."""
-    from onramp.operators.split import app_loads_of
-
     return app_loads_of(split_events(event_lines(spark, data_dir)))
 
 
@@ -462,3 +460,32 @@ def conversion_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.conversion_restatements(
         registrations(spark, data_dir), app_loads(spark, data_dir), event_lines(spark, data_dir), event_files(spark, data_dir)
     )
+
+
+def load_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app load with the campaign that its user was last seen with."""
+    return attribution.load_attribution(app_loads(spark, data_dir), event_lines(spark, data_dir))
+
+
+def activation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user gets from signing up over two app loads to opening a board."""
+    return paths.activation_paths(registrations(spark, data_dir), app_loads(spark, data_dir), event_lines(spark, data_dir))
+
+
+def stored_weekly_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users over 1, 4, 13 and 52 weeks: stores the weeks of the stored loads, then
+    adds the delivered ones as a run of their own."""
+    store = scratch_dir(spark, "weekly_users")
+    uniques.add_weekly_users(app_loads(spark, data_dir), store, "stored")
+    uniques.add_weekly_users(app_loads_of(split_events(event_lines(spark, data_dir))), store, "delivered")
+    return uniques.rolling_users(spark, store)
+
+
+def week_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active in both of any two weeks."""
+    return overlap.week_overlap_matrix(app_loads(spark, data_dir))
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far fewer or far more stored events than is usual for the weekday."""
+    return volume.volume_anomalies(registrations(spark, data_dir), app_loads(spark, data_dir))
