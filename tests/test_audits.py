@@ -69,3 +69,11 @@ def test_json_reader_is_permissive(spark):
     assert inferred.columns == sorted(inferred.columns)
     raw = tables.read_json_lines(spark, folder).collect()
     assert len(raw) == 3 and raw[0].source_file.endswith("part.jsonl")
+
+
+def test_row_counts_and_history_of_made_up_users(spark):
+    regs = registrations(spark, [(1, "2021-05-03", "a"), (1, "2021-05-03", "a"), (2, None, None), (None, None, None), (None, None, None)])
+    loads = app_loads(spark, [(1, "2021-05-04"), (4, "2021-05-04")])
+    assert {r.stage: r.rows for r in audit.stage_row_counts(regs, loads).collect()} == {"user_registration": 5, "app_loaded": 2, "user_conversions": 3}
+    history = audit.user_event_history(regs, loads, 1).collect()
+    assert sorted((r.table_name, r.channel) for r in history) == [("app_loaded", None), ("user_registration", "a"), ("user_registration", "a")]

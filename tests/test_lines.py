@@ -10,31 +10,31 @@ from onramp.operators import lines as line_ops
 from onramp.operators.split import read_events, split_events
 from tests.helpers import lines
 
-ID = 5120937465091827364  # above 2**53: must never pass through a double
+ID = 9007199254740993  # 2**53 + 1: a double can't hold it
 
-# Made-up tracker lines covering each status and time form.
+# Lines made up for the tests, one for each way in which a delivery can be right or wrong.
 SAMPLE = [
-    f'{{"event":"registered","timestamp":"2022-01-08T07:26:19.000Z","initiator_id":{ID},"channel":"invited"}}',
-    f'{{"initiator_id": {ID}, "device_type": "desktop", "event": "app_loaded", "timestamp": 1641626779}}',
-    f'{{"event":"app_loaded","timestamp":"2022-01-08T23:30:00-05:00","initiator_id":{ID},"device_type":"mobile"}}',
-    f'{{"event":"registered","timestamp":"2022-01-08 07:26:19","initiator_id":"3"}}',
-    f'{{"event":"registered","timestamp":"junk","initiator_id":{ID}}}',
-    '{"event":"registered","timestamp":"2024-02-30T10:00:00Z","initiator_id":5}',
-    '{broken',
+    f'{{"event":"registered","channel":"newsletter","initiator_id":{ID},"timestamp":"2025-06-30T22:15:00.5Z"}}',
+    f'{{"timestamp": 1751321700, "event": "app_loaded", "initiator_id": {ID}, "device_type": "watch"}}',
+    '{"event":"app_loaded","timestamp":"2025-06-30T20:45:00-03:30","initiator_id":77,"device_type":"tv"}',
+    '{"event":"registered","timestamp":"2025-06-30 22:15:00","initiator_id":"77"}',
+    '{"event":"registered","timestamp":"yesterday","initiator_id":77}',
+    '{"event":"registered","timestamp":"2025-06-31T08:00:00Z","initiator_id":77}',
+    '{"event":"app_lo',
     "",
-    "   ",
-    "<html>502</html>",
-    '{"event":"Registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5}',
-    '{"timestamp":"2022-01-08T07:26:19Z","initiator_id":5}',
-    '{"event":5,"timestamp":"2022-01-08T07:26:19Z","initiator_id":5}',
-    '[{"event":"registered"}]',
-    '{"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5} trailing',
-    '{"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":99999999999999999999}',
-    '{"event":"app_loaded","timestamp":"2022-01-08T07:26:19Z","initiator_id":5,"device_type":7,"properties":{"a":[1]}}',
-    '{"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5,"channel":"\\u00e9t\\u00e9"}',
-    '{"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5}], [{"x":1}',
-    '{"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5}, 7',
-    ' {"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5}\t',
+    " \t ",
+    "503 Service Unavailable",
+    '{"event":"REGISTERED","timestamp":"2025-07-01T00:00:00Z","initiator_id":77}',
+    '{"timestamp":"2025-07-01T00:00:00Z","initiator_id":77}',
+    '{"event":["registered"],"initiator_id":77}',
+    '["registered"]',
+    '{"event":"registered","initiator_id":77}{"event":"registered","initiator_id":78}',
+    '{"event":"registered","timestamp":"2025-07-01T00:00:00Z","initiator_id":18446744073709551616}',
+    '{"event":"app_loaded","timestamp":"2025-07-01T00:00:00Z","initiator_id":77,"device_type":null,"properties":{"beta":true}}',
+    '{"event":"registered","timestamp":"2025-07-01T00:00:00Z","initiator_id":77,"channel":"caf\\u00e9"}',
+    '{"event":"registered","initiator_id":77}]',
+    '{"event":"registered","initiator_id":77},',
+    '\t{"initiator_id":77,"timestamp":"2025-07-01T00:00:00Z","event":"registered"}  ',
 ]
 EXPECTED_STATUS = [
     "ok", "ok", "ok", "bad_id", "bad_time", "bad_time", "not_json", "blank", "blank", "not_json",
@@ -56,27 +56,27 @@ def test_split_keeps_types_and_drops_non_events(spark):
     rows = split_events(lines(spark, SAMPLE), keep=("line_number",)).orderBy("line_number").collect()
     by_line = {r.line_number: r for r in rows}
     assert set(by_line) == {1, 2, 3, 4, 5, 6, 16, 17, 18, 21}
-    assert by_line[1].initiator_id == ID and by_line[1].channel == "invited" and by_line[1].device_type is None
-    assert by_line[2].time == utc(2022, 1, 8, 7, 26, 19) and by_line[2].channel is None
-    assert by_line[3].time == utc(2022, 1, 9, 4, 30) and by_line[3].derived_tstamp_day == "2022-01-09"
-    assert by_line[4].initiator_id is None and by_line[4].time == utc(2022, 1, 8, 7, 26, 19)
+    assert by_line[1].initiator_id == ID and by_line[1].channel == "newsletter" and by_line[1].device_type is None
+    assert by_line[2].time == utc(2025, 6, 30, 22, 15) and by_line[2].channel is None and by_line[2].device_type == "watch"
+    assert by_line[3].time == utc(2025, 7, 1, 0, 15) and by_line[3].derived_tstamp_day == "2025-07-01"
+    assert by_line[4].initiator_id is None and by_line[4].time == utc(2025, 6, 30, 22, 15)
     assert by_line[5].time is None and by_line[5].derived_tstamp_day is None
     assert by_line[6].time is None
     assert by_line[16].initiator_id is None
     assert by_line[17].device_type is None
-    assert by_line[18].channel == "été"
+    assert by_line[18].channel == "café"
 
 
 def test_quarantine_keeps_text_as_received(spark):
     got = {r.line_number: (r.status, r.line) for r in line_ops.quarantine_bad_lines(lines(spark, SAMPLE)).collect()}
-    assert got[7] == ("not_json", "{broken")
+    assert got[7] == ("not_json", SAMPLE[6])
     assert 8 not in got and 11 not in got and 1 not in got
     assert got[4][0] == "bad_id"
 
 
 def test_unknown_event_kinds(spark):
     rows = {r.event: (r.normalized, r.lines) for r in line_ops.unknown_event_kinds(lines(spark, SAMPLE)).collect()}
-    assert rows == {"Registered": ("registered", 1), None: (None, 2)}
+    assert rows == {"REGISTERED": ("registered", 1), None: (None, 2)}
 
 
 def test_infer_event_schema(spark):
@@ -89,9 +89,9 @@ def test_infer_event_schema(spark):
 
 def test_distinct_raw_events_merges_spellings_of_one_event(spark):
     same = [
-        '{"event":"registered","timestamp":"2022-01-08T07:26:19Z","initiator_id":5}',
-        '{ "initiator_id" : 5 , "timestamp" : "2022-01-08T16:26:19+09:00", "event" : "registered" }',
-        '{"event":"registered","timestamp":1641626779,"initiator_id":5}',
+        '{"event":"app_loaded","initiator_id":42,"timestamp":"2025-03-09T12:00:00Z"}',
+        '{  "timestamp" : "2025-03-09 17:30:00+05:30" ,"initiator_id" : 42, "event" : "app\\u005floaded" }',
+        '{"initiator_id":42,"event":"app_loaded","timestamp":1741521600.0}',
     ]
     df = lines(spark, same[:2]).unionByName(lines(spark, same[2:], "raw/test/file-001.jsonl"))
     rows = line_ops.distinct_raw_events(df).collect()
