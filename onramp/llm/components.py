@@ -16,6 +16,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Tasks that share the links of one node.
+SHARES = 16
+
+
+def _beside(pairs: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Joins `nearest(u, m)` to `pairs(u, v)`. The links of a node with very many are dealt
+    out by their other end, and each share gets its own copy of the node's row."""
+    dealt = pairs.withColumn("share", F.pmod(F.xxhash64("v"), F.lit(SHARES)).cast("int"))
+    copies = nearest.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return dealt.join(copies, ["u", "share"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every end of `links(a, b)`; component is the smallest id reachable.
 
@@ -30,9 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         nearest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        pairs = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = _beside(both.where("v > u"), nearest).select(F.col("v").alias("u"), F.col("m").alias("v"))
         nearest = pairs.groupBy("u").agg(F.min("v").alias("m"))
-        handed = pairs.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        handed = _beside(pairs, nearest).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = stored(handed.union(nearest.select("u", F.col("m").alias("v"))).distinct(), "components")
         sums = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if sums == state:

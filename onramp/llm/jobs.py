@@ -114,8 +114,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage that repeats an earlier document."""
-    return repeated_passages(table(spark, data_dir, "documents"))
+    """Every line, paragraph or passage that repeats earlier text.
+
+    Lines of under 16 words are left alone: most are notices, headings and set phrases that many documents rightly share.
+    """
+    return repeated_passages(table(spark, data_dir, "documents"), line_words=16)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.llm.training import labelled_sample, sigmoid
@@ -140,6 +141,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Network:
     return train(texts, marks)
 
 
+def quality_score(text: Column, network: Network) -> Column:
+    """The score of a text column, as in `quality_scores`."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(network)
+
+    @F.pandas_udf("double")
+    def run(texts: pd.Series) -> pd.Series:
+        scores = [shared.value.score(data, bounds) for _, data, bounds in text_slices(pa.array(texts, pa.string()))]
+        return pd.Series(np.concatenate([np.zeros(0), *scores]))
+
+    return run(text)
+
+
 def quality_scores(docs: DataFrame, network: Network) -> DataFrame:
     """(doc_id, score) per row of `docs(doc_id, text)`: the probability that the
     text is good, between 0 and 1. Null and empty texts get the score of a blank chunk."""

@@ -28,18 +28,21 @@ ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apike
 ASSIGN_LENGTH = 6
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
-# A DER sequence of up to 64 KB starts with M and a letter from A to P; lines may break it.
-DER_BASE64 = re.compile(rb"(?<![A-Za-z0-9+/])M[A-P][A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*")
+# Line ends within an encoded key, also when written as \\n.
+LINE_END = rb"(?:\r?\n|(?:\\r)?\\n)"
+# A DER sequence of up to 64 KB starts with M and a letter from A to P. Any line can be its first.
+DER_BASE64 = re.compile(rb"(?:(?<![A-Za-z0-9+/])|(?<=\\n))M[A-P][A-Za-z0-9+/]{30}")
 DER_HEX = re.compile(rb"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
-# The base64 text of the format's name, openssh-key-v1.
-SSH_KEY = re.compile(rb"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*")
+ENCODED_LINE = re.compile(rb"([A-Za-z0-9+/]+)" + LINE_END + rb"?")
+# The base64 text of the format's name, openssh-key-v1; another one begins another key.
+SSH_KEY = re.compile(rb"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:" + LINE_END + rb"(?!b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]+)*")
 SIGNED_TOKEN = re.compile(rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 REPLACEMENT = "[secret]"
 
 
 def _decode(text: bytes) -> bytes:
     """Whole groups of four base64 characters, line ends left out."""
-    text = re.sub(rb"[\r\n]", b"", text)
+    text = re.sub(LINE_END, b"", text)
     return binascii.a2b_base64(text[: len(text) // 4 * 4])
 
 
@@ -90,13 +93,21 @@ def _is_signed_token(text: bytes) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
 
 
-def _after_characters(text: bytes, count: int) -> int:
-    """Length of the start of `text` that holds `count` characters besides line ends."""
-    for m in re.finditer(rb"[^\r\n]+", text):
-        if m.end() - m.start() >= count:
-            return m.start() + count
-        count -= m.end() - m.start()
-    return len(text)
+def _base64_key_end(text: bytes, start: int) -> int | None:
+    """Where the base64 private key that starts here ends. Its header says how long it
+    is, so neither later lines nor a key after it are taken for a part of it."""
+    outer = _der_header(_decode(text[start : start + 32]), 0)
+    if outer is None or outer[0] != 0x30:
+        return None
+    left, at, parts = -(-outer[2] * 4 // 3), start, []
+    while left and (line := ENCODED_LINE.match(text, at)):
+        parts.append(line[1][:left])
+        left -= len(parts[-1])
+        end, at = line.start() + len(parts[-1]), line.end()
+    body = b"".join(parts)
+    if left or not _der_key_length(binascii.a2b_base64(body + b"=" * (-len(body) % 4))):
+        return None
+    return end + len(re.match(rb"={0,2}", text[end : end + 2])[0])
 
 
 def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
@@ -108,10 +119,11 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= ASSIGN_LENGTH]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    last = 0
     for m in DER_BASE64.finditer(text):
-        if length := _der_key_length(_decode(m[0])):
-            end = m.start() + _after_characters(m[0], -(-length * 4 // 3))
-            found.append((m.start(), 3, end + len(re.match(rb"={0,2}", text[end : end + 2])[0])))
+        if m.start() >= last and (end := _base64_key_end(text, m.start())):
+            found.append((m.start(), 3, end))
+            last = end
     for m in DER_HEX.finditer(text):
         if length := _der_key_length(bytes.fromhex(m[0][: len(m[0]) // 2 * 2].decode())):
             found.append((m.start(), 3, min(m.end(), m.start() + 2 * length)))

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 # Words up to this length are searched for their best pair directly, longer ones use a heap.
 SHORT = 40
-# Encoded words that a task remembers.
+# Encoded words that a task remembers, none longer than SHORT. In scripts without spaces a word can be a
+# whole text; it is encoded each time.
 REMEMBERED = 500_000
 NEVER = 1 << 30
 
@@ -38,7 +39,7 @@ class Words(dict):
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         place = {s: r for r, s in enumerate(sorted({-library.get_score(i) for i in pieces.values()}))}
         self.rank = {p: place[-library.get_score(i)] for p, i in pieces.items()}
-        self.fresh: list[str] = []
+        self.fresh: list[tuple[str, list[int]]] = []
 
     def __missing__(self, word: str) -> list[int]:
         parts = (BLANK + word.replace(" ", BLANK)).split("\n")
@@ -49,8 +50,9 @@ class Words(dict):
             found = [self.ids[s] for s in symbols]
         except KeyError:
             found = list(chain.from_iterable([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()] for s in symbols))
-        self.fresh.append(word)
-        self[word] = found
+        self.fresh.append((word, found))
+        if len(word) <= SHORT:
+            self[word] = found
         return found
 
     def _merged(self, word: str) -> list[str]:
@@ -122,9 +124,9 @@ class Encoder:
         fresh, self.words.fresh = self.words.fresh, []
         for at in range(0, len(fresh), 500):
             part = fresh[at : at + 500]
-            own = chain.from_iterable([*self.words[w], self.line_end] for w in part)
-            if self.library.encode(" ".join(w + "\n" for w in part), num_threads=1) != list(own):
-                raise ValueError("the sentencepiece library encodes some of these words differently: " + " ".join(part))
+            own = chain.from_iterable([*ids, self.line_end] for _, ids in part)
+            if self.library.encode(" ".join(w + "\n" for w, _ in part), num_threads=1) != list(own):
+                raise ValueError("the sentencepiece library encodes some of these words differently: " + " ".join(w for w, _ in part))
         if len(self.words) > REMEMBERED:
             self.words.clear()
 

@@ -21,3 +21,23 @@ def test_middle_stages_keep_columns_and_odd_rows(spark, sf0001):
         docs = stage(spark, docs, sf0001)
         assert docs.columns == columns.names
     assert {r.doc_id: (r.text, r.n_chars) for r in docs.collect()} == {1: (None, None), 2: ("", 0), None: ("some text", 9), 4: ("a [secret] b", 12)}
+
+
+def test_rows_that_share_a_doc_id_are_judged_by_their_own_text(spark, sf0001):
+    """Made-up rows, with columns named like those that the stages add."""
+    item = jobs.table(spark, sf0001, "benchmark").where("length(text) > 100").first().text
+    columns = jobs.table(spark, sf0001, "documents").select("doc_id", "text", "n_chars").schema.add("clean", "string").add("share", "integer")
+    long = "word " * 200_000
+    rows = [(1, item, 5, "a", 0), (1, "a text of its own", 5, "a", 0), (2, "said twice", 5, "b", 0), (2, "said twice", 5, "b", 0), (None, item, 5, "c", 0), (3, long, 5, "d", 0)]
+    docs = spark.createDataFrame(rows, columns)
+    unseen = corpus_pipeline.keep_unseen(spark, docs, sf0001)
+    assert sorted(r.text[:9] for r in unseen.collect()) == ["a text of", "said twic", "said twic", "word word"]
+    distinct = corpus_pipeline.keep_distinct(spark, unseen, sf0001)
+    assert sorted(r.doc_id for r in distinct.collect()) == [1, 2, 3]
+    assert corpus_pipeline.blank_secrets(spark, distinct, sf0001).columns == columns.names
+
+
+def test_stages_take_an_empty_table(spark, sf0001):
+    docs = jobs.table(spark, sf0001, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf0001).count() == 0

@@ -84,3 +84,28 @@ def test_of_a_line_repeated_in_a_row_only_the_first_stays(spark):
     docs = spark.createDataFrame([(1, "A new start. " + line * 12 + "The end.", "x"), (2, "no " * 60 + "yes " + "no " * 60, "x")], SCHEMA)
     left = {r.doc_id: r.text for r in without_passages(docs, repeated_passages(docs)).collect()}
     assert left == {1: f"A new start. {line}\nThe end.", 2: "no " * 60 + "yes " + "no " * 60}
+
+
+def test_lines_and_paragraphs_of_any_length_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    lines = [" ".join(rng.sample("ash birch cedar elm fir larch oak pine yew".split(), rng.randint(1, 5))) for _ in range(60)]
+    # Made-up texts, too short for runs of words to play a part.
+    texts = {i: rng.choice(["\n", "\n\n", " \n"]).join(rng.choice([str.upper, str])(rng.choice(lines)) for _ in range(rng.randint(1, 4))) for i in range(80)}
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        left = []
+        for line in filter(str.strip, text.split("\n")):
+            words = " ".join(line.lower().split())
+            left += [] if words in seen else line.split()
+            seen.add(words)
+        expected[i] = left
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA).repartition(5)
+    found = repeated_passages(docs)
+    assert {r.doc_id: r.text.split() for r in without_passages(docs, found).collect()} == expected
+    assert found.where("n_words = 1").count() > 0
+
+
+def test_a_sixteen_word_line_is_found_by_the_production_rule(spark):
+    line = "All sixteen words of this made up line stand together here in each of the five"
+    docs = spark.createDataFrame([(i, f"Start {i} of it\n{line}\nshared words\n{i} ends", "x") for i in range(5)], SCHEMA)
+    assert {(r.doc_id, r.n_words) for r in repeated_passages(docs, line_words=16).collect()} == {(i, 16) for i in range(1, 5)}

@@ -18,6 +18,15 @@ def test_ids_are_those_of_the_library():
     encoder.check()
 
 
+def test_remembered_words_stay_short():
+    encoder, draw = Encoder(MODEL), random.Random(6)
+    for _ in range(200):
+        text = "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(2000))
+        assert encoder.encode(text + " end") == encoder.library.encode(text + " end")
+        encoder.check()
+    assert sum(map(len, encoder.words)) < 100 and not encoder.words.fresh
+
+
 def test_round_trip(spark):
     texts = {1: "Two  blanks,\nlines and ünïcode 中文. ", 2: "", 3: None}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, ids string")
