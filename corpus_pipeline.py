@@ -42,13 +42,14 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     Of rows that repeat both doc_id and text, one stays. Different texts that share a doc_id count
     as one document. Null and empty texts and rows without a doc_id belong to no group and stay.
     """
+    kept = _without(docs, near_duplicate_groups(docs).where("not kept").select("doc_id"), [F.col("doc_id")])
     row = [F.col("doc_id"), F.xxhash64("text")]
     repeated = docs.where("doc_id is not null").groupBy(*row).count().where("count > 1").drop("count")
-    repeated = repeated.toDF("again_id", "again_text")
-    again = docs.join(repeated, (row[0] == F.col("again_id")) & (row[1] == F.col("again_text")), "left_semi")
-    # Usually no row is repeated, and only those that are get compared.
-    docs = _without(docs, repeated, row).unionByName(again.dropDuplicates(["doc_id", "text"]))
-    return _without(docs, near_duplicate_groups(docs).where("not kept").select("doc_id"), row[:1])
+    if repeated.isEmpty():
+        return kept
+    repeated = stored(repeated.toDF("again_id", "again_text"), "repeated-rows")
+    again = kept.join(repeated, (row[0] == F.col("again_id")) & (row[1] == F.col("again_text")), "left_semi")
+    return _without(kept, repeated, row).unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
