@@ -106,11 +106,11 @@ def weekly_summary_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_week_conversion_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row; its text is also printed to the job's log."""
-    metric = metrics.next_week_conversion_metric(users(spark, data_dir)).cache()
-    text = metric.first()["metric_text"]
-    log.info("%s", text)
-    print(text)
-    return metric
+    metric = metrics.next_week_conversion_metric(users(spark, data_dir))
+    row = metric.first()
+    log.info("%s", row["metric_text"])
+    print(row["metric_text"])
+    return spark.createDataFrame([row], metric.schema)
 
 
 def same_week_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
