@@ -11,6 +11,7 @@ from onramp.operators.conversion import user_conversions
 from onramp.operators.metrics import cohort_summary
 from onramp.operators.split import app_loads_of, registrations_of, split_events
 from onramp.streaming import jobs as stream
+from onramp.streaming import lateness
 from tests.compare import assert_same_rows
 from tests.helpers import lines
 
@@ -133,20 +134,29 @@ def test_weekly_stream_drops_a_week_whose_users_moved(spark):
     assert [tuple(r) for r in stream.read_weekly_conversion(spark, out).collect()] == [("2024-40", 1, 0, 0)]
 
 
-def test_late_monitor_counts_files_that_arrive_or_are_announced_late(spark):
-    manifest = "source_file string, delivered_at string"
+def test_late_monitor_publishes_each_hour_as_its_files_arrive(spark):
     base = tempfile.mkdtemp(prefix="onramp-stream-")
-    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
-    # Made-up: b is delivered an hour before a but arrives after it, and c is announced only in the end.
-    event = '{"event":"page_viewed","timestamp":"%s"}'
-    for name, time in (("a", "2024-10-01T11:30:00Z"), ("b", "2024-10-01T08:00:00Z"), ("c", "2024-10-01T10:10:00Z")):
-        land(spark, {name: [event % time, event % time]}, landing)
-        stream.stream_late_event_monitor(spark, landing, out, checkpoint)
-    rows = [("a", "2024-10-01 11:40:00"), ("b", "2024-10-01 10:20:00"), ("b", "2024-10-01 12:20:00")]
-
-    def counts(rows):
-        files = spark.createDataFrame(rows, manifest).withColumn("delivered_at", F.col("delivered_at").cast("timestamp"))
-        return {r.delivery_hour.hour: (r.events, r.late_events) for r in stream.read_late_event_monitor(spark, out, files).collect()}
-
-    assert counts(rows) == {11: (2, 0), 10: (2, 2)}
-    assert counts([*rows, ("c", "2024-10-01 10:30:00")]) == {11: (2, 0), 10: (4, 2)}
+    landing, manifest, out, checkpoint = (f"{base}/{name}" for name in ("landing", "manifest", "out", "ckpt"))
+    event = '{"event":"page_viewed","timestamp":"2024-10-01T%s:00Z"}'
+
+    def announce(*files):
+        rows = spark.createDataFrame(files, "source_file string, delivered_at string, declared_lines int")
+        rows.withColumn("delivered_at", F.to_timestamp("delivered_at")).write.mode("append").parquet(manifest)
+
+    def published():
+        lateness.stream_late_event_monitor(spark, landing, manifest, out, checkpoint)
+        rows = lateness.read_late_event_monitor(spark, out).collect()
+        return {r.delivery_hour.hour: (r.events, r.late_events, f"{r.oldest_event:%H:%M}") for r in rows}
+
+    # Made-up deliveries: b comes after a but was delivered an hour before it, and c is announced only in the end.
+    announce(("a", "2024-10-01 11:40:00", 2), ("b", "2024-10-01 10:20:00", 2), ("b", "2024-10-01 12:20:00", 2), ("never", "2024-10-01 09:00:00", 1))
+    land(spark, {"a": [event % "11:30", event % "10:40"], "c": [event % "10:10", event % "09:10", event % "09:10"]}, landing)
+    assert published() == {11: (2, 0, "10:40")}
+    land(spark, {"b": [event % "08:00", "{broken"]}, landing)
+    assert published() == {11: (2, 0, "10:40"), 10: (1, 1, "08:00")}
+    announce(("c", "2024-10-01 10:30:00", 3))
+    assert published() == {11: (2, 0, "10:40"), 10: (4, 3, "08:00")}
+    assert published() == {11: (2, 0, "10:40"), 10: (4, 3, "08:00")}
+    # Each batch published only the hours that it changed.
+    batches = spark.read.parquet(f"{out}/hours").groupBy("batch_id").agg(F.collect_list(F.hour("delivery_hour")))
+    assert sorted(map(tuple, batches.collect())) == [(0, [11]), (1, [10]), (2, [10])]
