@@ -1,22 +1,15 @@
 """Bounded-memory estimates for long histories: distinct users per week or
 day (HyperLogLog sketches), first-load delay quantiles (Greenwald-Khanna sketches)
-and heavy app loaders (Misra-Gries summaries)."""
+and heavy app loaders (frequent-item sketches)."""
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onramp.functions import utc_date, week_label
 
 KEY = "initiator_id"
-
-# Ship the per-partition summary code to Python workers by value, so they need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Registers of a distinct-count sketch, as a power of two: a standard error of 0.7%.
 DISTINCT_LG_K = 14
 # percentile_approx accuracy; rank error is at most 1/accuracy of the rows.
@@ -43,52 +36,25 @@ def daily_active_loaders_approx(app_loads: DataFrame) -> DataFrame:
     )
 
 
-# Counters kept per task by the heavy-hitter summary; each count is then low
-# by at most N / (k + 1), i.e. under 0.05% of all loads.
-HEAVY_HITTER_COUNTERS = 2000
-
+# Ids tracked by a heavy-hitter sketch. An estimate is then too high by at most 0.03% of all loads.
+TRACKED_IDS = 10_000
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary over Arrow batches of ids.
-
-    Keeps at most k counters: each batch's counts are added to the summary and,
-    when more than k ids remain, the (k+1)-th largest count is subtracted from
-    all and non-positive counters dropped. Every count is low by at most
-    n / (k + 1) for the partition's n rows.
-    """
-    import pandas as pd
 
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            ids = pdf["initiator_id"]
-            merged = summary.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summary = merged
-        yield pd.DataFrame({"initiator_id": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
-def top_app_loaders_approx(app_loads: DataFrame, support: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def top_app_loaders_approx(app_loads: DataFrame, support: float = 0.01, tracked: int = TRACKED_IDS) -> DataFrame:
     """Ids whose loads exceed `support` of all loads with a non-NULL id, in one
     bounded-memory pass.
 
-    Each task summarizes its ids with at most `counters` Misra-Gries counters;
-    summaries are summed per id (a mergeable summary: every estimate is low by
-    at most N / (counters + 1)). An id is reported when its estimate exceeds
-    support * N minus that bound, so no id above the support is missed and none
-    below half of it is reported. Only the summaries are shuffled; the total N
-    is a plain count of the same column, a JVM-side scalar subquery.
+    Estimates are never too low, so no id above the support is missed, and at most
+    1 / support ids can be above it. Those that are reported wrongly lie below it by no more than the
+    sketch's error, 3.5 / `tracked` of all loads.
     """
-    ids = app_loads.where(F.col(KEY).isNotNull()).select(KEY)
-    summaries = ids.mapInPandas(_misra_gries(counters), "initiator_id long, count long")
-    merged = summaries.groupBy(KEY).agg(F.sum("count").alias("approx_loads"))
-    n = ids.agg(F.count(F.lit(1))).scalar()
-    floor = n * F.lit(support - 1.0 / (counters + 1))
-    return merged.where(F.col("approx_loads") > floor)
+    # Room for ids that the error lifts over the support.
+    most = int(2 / support)
+    top = F.expr(f"approx_top_k({KEY}, {most}, {max(tracked, most)})")
+    found = app_loads.where(F.col(KEY).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return found.select("n", F.inline("top")).where(F.col("count") > F.col("n") * F.lit(support)).select(
+        F.col("item").alias(KEY), F.col("count").alias("approx_loads")
+    )
 
 
 def time_to_first_load_quantiles(users: DataFrame, week_year: str = "calendar") -> DataFrame:

@@ -87,16 +87,16 @@ def test_heavy_hitters_meet_the_error_rules(tables):
     assert got
 
 
-def test_heavy_hitters_with_few_counters_and_a_hot_id(spark):
+def test_heavy_hitters_with_fewer_tracked_ids_than_users(spark):
     # Made-up loads: id 1 holds a third of all rows, ids 2 and 3 about 2% each, the rest are singletons.
     rows = [(1, "2024-01-01")] * 3000 + [(2, "2024-01-02")] * 200 + [(3, "2024-01-03")] * 180
     rows += [(10_000 + i, "2024-01-04") for i in range(5620)]
     loads = app_loads(spark, rows).repartition(7)
     counts = {1: 3000, 2: 200, 3: 180, **{10_000 + i: 1 for i in range(5620)}}
-    got = {r.initiator_id: r.approx_loads for r in approx.top_app_loaders_approx(loads, counters=300).collect()}
-    assert set(got) >= {1, 2, 3}
+    got = {r.initiator_id: r.approx_loads for r in approx.top_app_loaders_approx(loads, tracked=2000).collect()}
+    assert set(got) == {1, 2, 3}
     for uid, est in got.items():
-        assert counts[uid] >= 0.005 * 9000 and counts[uid] - 9000 / 301 <= est <= counts[uid]
+        assert counts[uid] <= est <= counts[uid] + 9000 * 3.5 / 2000
 
 
 def kaplan_meier(durations):
