@@ -1,10 +1,9 @@
 """Finds passages of benchmark items in documents.
 
 A document is contaminated where it repeats a window of an item: WINDOW
-consecutive words, or the whole item if it has fewer. To find such windows
-without building all windows of all documents, each window is looked up by one
-word only, the one that is rarest over all documents: a text that contains the
-window must contain that word. From there the words to both sides are compared
+consecutive words, or the whole item if it has fewer. A text that contains a window contains all
+of its shingles, groups of SHINGLE words. So of each window only the shingle that is rarest over all
+documents is looked up, and only at places that leave room for the window. From there the words to both sides are compared
 with the item's, which gives the whole matching run at once.
 
 Everything is built from DataFrame functions; no text passes through Python.
@@ -13,6 +12,7 @@ Everything is built from DataFrame functions; no text passes through Python.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from onramp.llm.components import stored
 
 WINDOW = 10
+# Words of a shingle; an item of fewer words is one shingle.
+SHINGLE = 3
 # Words are runs of digits, letters a-z and characters outside ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -36,10 +38,10 @@ def words(text: Column) -> Column:
 
 
 def _around(all_words: Column, at: Column) -> tuple[Column, Column]:
-    """The words before position `at` (from 0), nearest first, and those after it."""
+    """The words before position `at` (from 0), nearest first, and those from it on."""
     reach = WINDOW - 1
     before = F.reverse(F.slice(all_words, F.greatest(at - reach + 1, F.lit(1)), F.least(at, F.lit(reach))))
-    return before, F.slice(all_words, at + 2, F.lit(reach))
+    return before, F.slice(all_words, at + 1, F.lit(WINDOW))
 
 
 def _agreeing(a: Column, b: Column) -> Column:
@@ -48,27 +50,44 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
 
 
-def _anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(word, item_id, need, before, after): for each window of the items its
-    rarest word, with the item's words around that place. `need` is the window's length."""
-    vocabulary = stored(items.select(F.explode("words").alias("word")).distinct(), "item-words")
-    rarity = docs.select(F.explode(words(F.col("text"))).alias("word")).join(vocabulary, "word").groupBy("word").count()
+def _shingles(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """`texts` with a row for each shingle of `lengths` words in its array
+    `words`, which is dropped: the place of its first word and its hash."""
+    others = [c for c in texts.columns if c != "words"]
+    following = [F.slice("words", F.lit(k + 1), F.size("words")) for k in range(1, SHINGLE)]
+    group = [F.col("group")[name] for name in ["words", *map(str, range(1, SHINGLE))]]
+    hashes = [F.when(group[n - 1].isNotNull(), F.xxhash64(*group[:n])) for n in lengths]
+    places = texts.select(*others, F.posexplode(F.arrays_zip("words", *following)).alias("at", "group"))
+    return places.select(*others, "at", F.explode(F.array(*hashes)).alias("shingle")).where("shingle is not null")
+
+
+def _anchors(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """For each window of the items its rarest shingle, with the item's words around that place.
+
+    `need` is the window's length; a text must have `room_before` words before the shingle and
+    `room_after` words from it on. Windows with a shingle that no text has are left out.
+    """
+    own = F.least(F.size("words"), F.lit(SHINGLE))
+    parts = [_shingles(items.where(own == n).select("item", "words"), [n]) for n in lengths]
+    shingles = stored(reduce(DataFrame.unionByName, parts), "item-shingles")
+    rarity = _shingles(texts.select("words"), lengths).join(shingles.select("shingle").distinct(), "shingle").groupBy("shingle").count()
     ranked = (
-        items.select("item", "item_id", "words", F.posexplode("words").alias("at", "word"))
-        .join(rarity, "word", "left")
-        .groupBy("item", "item_id")
-        .agg(F.first("words").alias("words"), F.array_sort(F.collect_list(F.struct("at", F.coalesce("count", F.lit(0)).alias("n")))).alias("ranks"))
+        shingles.join(rarity, "shingle", "left")
+        .groupBy("item")
+        .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("count", F.lit(0)).alias("n"), "shingle"))).alias("places"))
+        .join(items, "item")
     )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW + 1, F.lit(1)))
-    by_rank = F.transform("ranks", lambda r: F.struct(r["n"].alias("n"), r["at"].alias("at")))
-    places = ranked.withColumn("by_rank", by_rank).withColumn(
-        "at", F.explode(F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice("by_rank", s, F.lit(WINDOW)))["at"])))
+    need = F.least(F.size("words"), F.lit(WINDOW))
+    by_rank = F.transform("places", lambda p: F.struct(p["n"].alias("n"), p["at"].alias("at"), p["shingle"].alias("shingle")))
+    starts = F.sequence(F.lit(0), F.size("words") - need)
+    rarest = F.transform(starts, lambda s: F.struct(s.alias("start"), F.array_min(F.slice("by_rank", s + 1, F.col("need") - own + 1)).alias("rarest")))
+    windows = ranked.withColumns({"by_rank": by_rank, "need": need}).select("item_id", "words", "need", F.inline(rarest)).where("rarest.n > 0")
+    before, after = _around(F.col("words"), F.col("rarest.at"))
+    return (
+        windows.select("rarest.shingle", "item_id", "need", before.alias("item_before"), after.alias("item_after"), (F.col("rarest.at") - F.col("start")).alias("room"))
+        .groupBy("shingle", "item_id", "need", "item_before", "item_after")
+        .agg(F.min("room").alias("room_before"), (F.col("need") - F.max("room")).alias("room_after"))
     )
-    before, after = _around(F.col("words"), F.col("at"))
-    return places.select(
-        F.element_at("words", F.col("at") + 1).alias("word"), "item_id", F.least(F.size("words"), F.lit(WINDOW)).alias("need"),
-        before.alias("item_before"), after.alias("item_after"),
-    ).distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -80,36 +99,39 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without words match nothing; an item without an id marks words but isn't
     listed. Other columns aren't read.
     """
+    row = ["doc_id", "text_hash"]
     docs = docs.select("doc_id", F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(*row, words(F.col("text")).alias("words"))
+    sized = texts.withColumn("n_words", F.size("words"))
     items = benchmark.select(F.col("item_id").cast("string"), words(F.col("text").cast("string")).alias("words"))
-    items = items.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words"))
-    anchors = stored(_anchors(docs, items), "anchors")
-
-    row = ["doc_id", "text_hash"]
-    found = (
-        docs.select(*row, F.posexplode(words(F.col("text"))).alias("at", "word"))
-        .join(anchors.select("word").distinct(), "word")
+    items = stored(items.where(F.size("words") > 0).distinct().withColumn("item", F.xxhash64("item_id", "words")), "items")
+    lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
+    anchors = stored(_anchors(texts, items, lengths), "anchors")
+
+    room = anchors.groupBy("shingle").agg(F.min("room_before").alias("room_before"), F.min("room_after").alias("room_after"))
+    fits = (F.col("at") >= F.col("room_before")) & (F.col("n_words") - F.col("at") >= F.col("room_after"))
+    found = _shingles(sized, lengths).join(room, "shingle").where(fits).groupBy(*row).agg(F.collect_set(F.struct("at", "shingle")).alias("places"))
+    # Stored, so that its size is known: while it is small, no text is shuffled.
+    found = stored(found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"}), "candidates")
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & F.col("text_hash").eqNullSafe(F.col("found_hash"))
+
+    def place(p: Column) -> Column:
+        before, after = _around(F.col("words"), p["at"])
+        return F.struct(p["at"].alias("at"), p["shingle"].alias("shingle"), before.alias("before"), after.alias("after"))
+
+    candidates = docs.join(found, same).select(*row, words(F.col("text")).alias("words"), "places").select(*row, F.inline(F.transform("places", place)))
+    left, right = _agreeing(F.col("before"), F.col("item_before")), _agreeing(F.col("after"), F.col("item_after"))
+    matches = candidates.join(anchors, "shingle").select(*row, "item_id", "need", (F.col("at") - left).alias("first"), (F.col("at") + right).alias("end"))
+    matches = matches.where(F.col("end") - F.col("first") >= F.col("need")).select(*row, F.struct("first", "end").alias("run"), "item_id")
+    per_doc = (
+        sized.select(*row, "n_words")
+        .unionByName(matches, allowMissingColumns=True)
         .groupBy(*row)
-        .agg(F.collect_set("at").alias("places"))
-        .withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
-    texts = docs.join(found, same, "left").select(*row, words(F.col("text")).alias("words"), "places")
-
-    def place(at: Column) -> Column:
-        before, after = _around(F.col("words"), at)
-        return F.struct(at.alias("at"), F.element_at("words", at + 1).alias("word"), before.alias("before"), after.alias("after"))
-
-    candidates = texts.select(*row, F.size("words").alias("n_words"), F.explode_outer(F.transform("places", place)).alias("p"))
-    left, right = _agreeing(F.col("p.before"), F.col("item_before")), _agreeing(F.col("p.after"), F.col("item_after"))
-    matches = candidates.join(anchors, F.col("p.word") == anchors.word, "left").select(
-        *row, "n_words", "item_id", "need", (F.col("p.at") - left).alias("first"), (F.col("p.at") + right + 1).alias("end")
-    )
-    is_hit = F.col("end") - F.col("first") >= F.col("need")
-    per_doc = matches.groupBy(*row).agg(
-        F.first("n_words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set(F.when(is_hit, F.struct("first", "end")))).alias("runs"),
-        F.array_sort(F.collect_set(F.when(is_hit, F.col("item_id")))).alias("item_ids"),
+        .agg(
+            F.max("n_words").cast("long").alias("n_words"),
+            F.array_sort(F.collect_set("run")).alias("runs"),
+            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        )
     )
 
     def join_runs(spans: Column, run: Column) -> Column:

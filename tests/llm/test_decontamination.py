@@ -44,3 +44,13 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b", "x", "y")], DOCS), spark.createDataFrame([], ITEMS)
     assert [(r.n_words, r.n_hit) for r in contamination(docs, items).collect()] == [(2, 0)]
     assert contamination(docs.limit(0), items).count() == 0
+
+
+def test_long_texts_repeated_rows_and_short_items(spark):
+    # Made-up: the passages stand at both ends of a text of 200,000 words, which is there twice.
+    item = "one two three four five six seven eight nine ten eleven"
+    text = f"{item} {'filler text ' * 100_000} {item[8:]} end"
+    items = spark.createDataFrame([(7, item, 1), (8, "End!", 1), (8, "never there", 1)], ITEMS)
+    docs = spark.createDataFrame([(1, text, "x", "y")] * 2 + [(1, "the end", "x", "y"), (None, item, "x", "y")], DOCS)
+    got = sorted((r.n_words, r.n_hit, r.item_ids) for r in contamination(docs, items).collect())
+    assert got == [(2, 1, ["8"]), (11, 11, ["7"]), (200_021, 12, ["7", "8"])]
