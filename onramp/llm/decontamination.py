@@ -110,16 +110,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     room = anchors.groupBy("shingle").agg(F.min("room_before").alias("room_before"), F.min("room_after").alias("room_after"))
     fits = (F.col("at") >= F.col("room_before")) & (F.col("n_words") - F.col("at") >= F.col("room_after"))
-    found = _shingles(sized, lengths).join(room, "shingle").where(fits).groupBy(*row).agg(F.collect_set(F.struct("at", "shingle")).alias("places"))
-    # Stored, so that its size is known: while it is small, no text is shuffled.
-    found = stored(found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"}), "candidates")
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & F.col("text_hash").eqNullSafe(F.col("found_hash"))
+    found = _shingles(sized, lengths).join(room, "shingle").where(fits).groupBy("text_hash").agg(F.collect_set(F.struct("at", "shingle")).alias("places"))
+    found = stored(found, "candidates")
+    # Hashes alone are small enough to be sent to all tasks up to about a million texts, and then only candidates are shuffled.
+    hashes = stored(found.select("text_hash"), "candidate-hashes")
 
     def place(p: Column) -> Column:
         before, after = _around(F.col("words"), p["at"])
         return F.struct(p["at"].alias("at"), p["shingle"].alias("shingle"), before.alias("before"), after.alias("after"))
 
-    candidates = docs.join(found, same).select(*row, words(F.col("text")).alias("words"), "places").select(*row, F.inline(F.transform("places", place)))
+    candidates = docs.join(hashes, "text_hash", "left_semi").join(found, "text_hash").select(*row, words(F.col("text")).alias("words"), "places").select(*row, F.inline(F.transform("places", place)))
     left, right = _agreeing(F.col("before"), F.col("item_before")), _agreeing(F.col("after"), F.col("item_after"))
     matches = candidates.join(anchors, "shingle").select(*row, "item_id", "need", (F.col("at") - left).alias("first"), (F.col("at") + right).alias("end"))
     matches = matches.where(F.col("end") - F.col("first") >= F.col("need")).select(*row, F.struct("first", "end").alias("run"), "item_id")
