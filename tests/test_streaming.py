@@ -160,3 +160,12 @@ def test_late_monitor_publishes_each_hour_as_its_files_arrive(spark):
     # Each batch published only the hours that it changed.
     batches = spark.read.parquet(f"{out}/hours").groupBy("batch_id").agg(F.collect_list(F.hour("delivery_hour")))
     assert sorted(map(tuple, batches.collect())) == [(0, [11]), (1, [10]), (2, [10])]
+
+
+def test_counts_of_a_replayed_batch_are_not_added_twice(spark, monkeypatch):
+    monkeypatch.setattr(stream, "SNAPSHOT_EVERY", 1)
+    base = tempfile.mkdtemp(prefix="onramp-stream-")
+    counts = spark.createDataFrame([("2024-41", 2, 2, 1)], stream.WEEKS_SCHEMA)
+    for batch_id in (0, 1, 1, 2, 2):
+        stream._publish(spark, counts, f"{base}/weeks", batch_id, stream.WEEKS_SCHEMA, stream._reduce_weeks)
+    assert [tuple(r) for r in stream._fold(spark, f"{base}/weeks", stream.WEEKS_SCHEMA, stream._reduce_weeks).collect()] == [("2024-41", 6, 6, 3)]
