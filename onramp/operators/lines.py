@@ -132,38 +132,26 @@ def retry_file_check(lines: DataFrame) -> DataFrame:
     """Each '-retry1' file against its original: lines, whether the original
     arrived, and whether both hold the same (line_number, line) pairs.
 
-    Pairs are matched by grouping on (original, line_number, line), so files
-    are compared without collecting any of them.
+    Pairs are matched by grouping on (original, line_number, digest of the
+    line), so files are compared without collecting any of them and no text is
+    shuffled. The names of the retries come from the file names alone.
     """
     is_retry = F.col("source_file").endswith(RETRY_SUFFIX)
-    original_name = F.concat(
-        F.expr(f"substring(source_file, 1, length(source_file) - {len(RETRY_SUFFIX)})"), F.lit(".jsonl")
-    )
-    retry = lines.where(is_retry).select(
-        F.col("source_file").alias("retry_file"), original_name.alias("original_file"), "line_number", "line"
-    )
-    retry_names = retry.select("retry_file", "original_file").distinct()
-    originals = lines.join(
-        retry_names.select(F.col("original_file").alias("source_file")).distinct(), "source_file", "left_semi"
-    ).select(F.col("source_file").alias("original_file"), "line_number", "line")
-    both = retry.select("original_file", "line_number", "line", F.lit(1).alias("r"), F.lit(0).alias("o")).unionByName(
-        originals.select("original_file", "line_number", "line", F.lit(0).alias("r"), F.lit(1).alias("o"))
-    )
-    pairs = both.groupBy("original_file", "line_number", "line").agg(
-        F.sum("r").alias("r"), F.sum("o").alias("o")
-    )
-    per_original = pairs.groupBy("original_file").agg(
+    stem = F.expr(f"substring(source_file, 1, length(source_file) - {len(RETRY_SUFFIX)})")
+    original_name = F.concat(stem, F.lit(".jsonl"))
+    digest = F.unhex(F.md5(F.col("line").cast("binary"))).alias("digest")
+    originals = lines.join(lines.where(is_retry).select(original_name.alias("source_file")).distinct(), "source_file", "left_semi")
+    both = lines.where(is_retry).select(original_name.alias("original_file"), "line_number", digest, F.lit(1).alias("r"), F.lit(0).alias("o")).unionByName(
+        originals.select(F.col("source_file").alias("original_file"), "line_number", digest, F.lit(0).alias("r"), F.lit(1).alias("o"))
+    )
+    pairs = both.groupBy("original_file", "line_number", "digest").agg(F.sum("r").alias("r"), F.sum("o").alias("o"))
+    original_present = F.sum("o") > 0
+    return pairs.groupBy("original_file").agg(
         F.sum("r").alias("lines"),
-        (F.sum("o") > 0).alias("original_present"),
-        F.bool_and((F.col("r") > 0) & (F.col("o") > 0)).alias("_all_matched"),
-    )
-    out = retry_names.join(per_original, "original_file", "left")
-    return out.select(
-        "retry_file",
-        "original_file",
-        F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.coalesce("original_present", F.lit(False)).alias("original_present"),
-        (F.coalesce("original_present", F.lit(False)) & F.coalesce("_all_matched", F.lit(False))).alias("identical"),
+        original_present.alias("original_present"),
+        (original_present & F.bool_and((F.col("r") > 0) & (F.col("o") > 0))).alias("identical"),
+    ).select(
+        F.regexp_replace("original_file", r"\.jsonl$", RETRY_SUFFIX).alias("retry_file"), "original_file", "lines", "original_present", "identical"
     )
 
 
