@@ -7,10 +7,11 @@ documents that share some, the sketch of the union estimates their similarity,
 and the full sets decide.
 
 Frequent values make long lists. Two rules keep the work near the size of the
-input without losing a link:
+input. Documents of up to SKETCH shingles lose no link. Two longer ones right at the
+threshold miss each other about once in 800,000 times, if their sketches happen
+to share too little; more similar ones practically never do.
 
-* Sketches of linked documents share SHARED values (fewer with a probability
-  below 1e-6), so if each document's values are taken from the rarest up, all but
+* Sketches of linked documents share SHARED values, so if each document's values are taken from the rarest up, all but
   SHARED - 1 of them must meet. Longer lists of the most frequent values aren't read.
 * In a list, every document is first compared with the list's most typical one
   only. Documents that this joins need no comparison among themselves. The others

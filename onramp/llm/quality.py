@@ -26,7 +26,7 @@ WIDTH, DEPTH, STRIDE = 8, 4, 2
 FILTERS, JUDGES = 32, 16
 # Half a chunk, in bytes.
 HALF = 64
-# Labelled documents that the network learns from, and the longest of them, in bytes.
+# Labelled documents that the network learns from, and how many bytes of each at most.
 TRAINING_ROWS, TRAINING_BYTES = 4000, 16384
 UPDATES, BATCH, RATE, SEED = 450, 64, 0.006, 7
 
@@ -136,7 +136,7 @@ def _add_gradient(net: Network, text: np.ndarray, label: float, grads: dict[str,
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Network:
     """A network fitted to `labels(doc_id, label)`; only texts are seen, at most
-    TRAINING_ROWS of them and none longer than TRAINING_BYTES."""
+    TRAINING_ROWS of them and at most TRAINING_BYTES of each."""
     texts, marks = labelled_sample(docs, labels, TRAINING_ROWS, TRAINING_BYTES)
     return train(texts, marks)
 

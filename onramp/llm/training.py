@@ -14,12 +14,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, max_bytes: int) -> tuple[list[bytes], np.ndarray]:
     """UTF-8 texts of `docs` and their 0/1 label in `labels(doc_id, label)`.
 
-    A repeatable sample of at most `rows` labels, drawn by a hash of doc_id;
-    texts of more than `max_bytes` are left out. Null labels and texts don't count.
+    A repeatable sample of at most `rows` labels, drawn by a hash of doc_id. Of a
+    text of more than `max_bytes` only a piece of that size is taken, from a place
+    drawn by the same hash. Null labels and texts don't count.
     """
     drawn = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = drawn.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(rows)
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") <= max_bytes)
+    draw = F.xxhash64(F.col("doc_id").cast("string"))
+    drawn = drawn.orderBy(draw, "doc_id").limit(rows)
+    start = F.pmod(draw, F.greatest(F.octet_length("text") - max_bytes, F.lit(0)) + 1).cast("int") + 1
+    texts = docs.select("doc_id", F.substring(F.col("text").cast("binary"), start, F.lit(max_bytes)).alias("text")).where("text is not null")
     found = texts.join(drawn, "doc_id").select("doc_id", "text", F.col("label").cast("int")).toPandas()
     found = found.assign(size=found.text.str.len()).sort_values(["doc_id", "size"])
     return [bytes(t) for t in found.text], found.label.to_numpy(np.float32)
