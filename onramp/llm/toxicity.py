@@ -103,8 +103,8 @@ def _telling(found: np.ndarray, marks: np.ndarray, labels: np.ndarray) -> tuple[
     return known, known & (np.abs(toxic - docs * share) >= TERM_DEVIATION * np.sqrt(docs * share * (1 - share)))
 
 
-def _telling_pairs(found: np.ndarray, firsts: np.ndarray, neutral: np.ndarray, expected: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Marks the neutral terms that, together with another one, go with labels that `expected` misses."""
+def _telling_pairs(machine: FactorizationMachine, found: np.ndarray, firsts: np.ndarray, neutral: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Marks the neutral terms that, together with another one, go with labels that the machine misses."""
     docs = np.bincount(found, minlength=BUCKETS) * neutral
     tried = np.argsort(-docs, kind="stable")[:PAIR_TERMS]
     column = np.full(BUCKETS, -1)
@@ -112,11 +112,12 @@ def _telling_pairs(found: np.ndarray, firsts: np.ndarray, neutral: np.ndarray, e
     missed, spread = np.zeros((2, len(tried), len(tried)), np.float32)
     for at in range(0, len(labels), 1000):
         own = firsts[at : at + 1001]
-        places = column[found[own[0] : own[-1]]]
+        ids = found[own[0] : own[-1]]
+        places = column[ids]
         rows = np.repeat(np.arange(len(own) - 1), np.diff(own))
         has = np.zeros((len(own) - 1, len(tried)), np.float32)
         has[rows[places >= 0], places[places >= 0]] = 1
-        p = expected[at : at + 1000, None].astype(np.float32)
+        p = sigmoid(machine.logits(ids, own - own[0]))[:, None].astype(np.float32)
         missed += has.T @ (has * (labels[at : at + 1000, None] - p))
         spread += has.T @ (has * (p * (1 - p)))
     # One more unit of spread keeps pairs of a few texts out.
@@ -133,7 +134,7 @@ def train(texts: list[bytes], labels: np.ndarray) -> FactorizationMachine:
     found, firsts = _all_terms(texts)
     known, telling = _telling(found, np.repeat(labels, np.diff(firsts)), labels)
     machine = _learned(found, firsts, labels, telling, rng)
-    pairs = _telling_pairs(found, firsts, known & ~telling, sigmoid(machine.logits(found, firsts)), labels)
+    pairs = _telling_pairs(machine, found, firsts, known & ~telling, labels)
     if pairs.any():
         machine = _learned(found, firsts, labels, telling | pairs, rng)
     # The telling terms have learned first and stay, so that links only take up what these leave unexplained.
