@@ -59,3 +59,9 @@ def test_each_line_is_parsed_in_one_projection(spark, sf0001):
         plan = plan_of(getattr(jobs, name)(spark, sf0001))
         nodes = [block for block in plan.split("\n\n") if "parseJson" in block]
         assert len(nodes) == 1 and ("Project" in nodes[0].splitlines()[0]), name
+
+
+def test_path_search_reads_each_event_once(spark, sf0001):
+    # A frame bounded on both sides is read anew for every event, which a very active user makes quadratic.
+    plan = plan_of(jobs.activation_paths(spark, sf0001), "simple")
+    assert "RangeFrame, unboundedpreceding" in plan and not re.search(r"RangeFrame, -\d", plan)
