@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from onramp.functions import utc_date
 from onramp.operators.conversion import KEY
-from onramp.operators.split import app_loads_of, read_events, split_events
+from onramp.operators.split import APP_LOADED, read_events
 
 LOAD = (KEY, "time", "device_type")
 
@@ -20,22 +20,22 @@ def load_attribution(app_loads: DataFrame, lines: DataFrame) -> DataFrame:
     time or a sighting get NULLs.
 
     The search for the latest sighting runs per user and day; what a day starts with comes from one
-    row per user and earlier day. So the rows of a very active user are spread over tasks.
+    row per user and earlier day. So the rows of a very active user are spread over tasks. Loads and
+    sightings come from one pass over the lines.
     """
-    loads = app_loads.select(*LOAD).unionByName(app_loads_of(split_events(lines)).select(*LOAD)).distinct()
-    sightings = read_events(lines).where(F.col(KEY).isNotNull() & F.col("time").isNotNull() & F.col("campaign").isNotNull())
-    sightings = sightings.groupBy(KEY, "time").agg(F.min("campaign").alias("campaign"))
-    no_campaign = F.lit(None).cast("struct<seen_at: timestamp, campaign: string>")
-    seen = F.struct(F.col("time").alias("seen_at"), "campaign")
-    rows = loads.select(*LOAD, F.lit(True).alias("is_load"), no_campaign.alias("seen")).unionByName(
-        sightings.select(KEY, "time", F.lit(None).cast("string").alias("device_type"), F.lit(False).alias("is_load"), seen.alias("seen"))
-    )
-    placed = rows.where(F.col(KEY).isNotNull() & F.col("time").isNotNull()).withColumn("day", utc_date("time"))
+    is_load, no_text = F.lit(True).alias("is_load"), F.lit(None).cast("string")
+    load = F.when(F.col("event") == APP_LOADED, F.struct(*LOAD, is_load, no_text.alias("campaign")))
+    names_campaign = F.col(KEY).isNotNull() & F.col("time").isNotNull() & F.col("campaign").isNotNull()
+    sighting = F.when(names_campaign, F.struct(KEY, "time", no_text.alias("device_type"), F.lit(False).alias("is_load"), "campaign"))
+    delivered = read_events(lines).select(F.explode(F.array_compact(F.array(load, sighting))).alias("row")).select("row.*")
+    rows = app_loads.select(*LOAD, is_load, no_text.alias("campaign")).unionByName(delivered)
+    rows = rows.groupBy(*LOAD, "is_load").agg(F.min("campaign").alias("campaign"))
+    seen = F.when(~F.col("is_load"), F.struct(F.col("time").alias("seen_at"), "campaign"))
+    # A struct is never NULL itself, so loads without an id or a time stay in the join; no sighting shares their part.
+    placed = rows.select(*LOAD, "is_load", seen.alias("seen"), F.struct(KEY, utc_date("time").alias("day")).alias("part"))
     # Sightings sort before loads of the same time.
-    within = Window.partitionBy(KEY, "day").orderBy("time", "is_load").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = placed.groupBy(KEY, "day").agg(F.max("seen").alias("latest")).select(KEY, "day", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
-    found = placed.withColumn("seen", F.last("seen", ignorenulls=True).over(within)).where("is_load").join(days, [KEY, "day"])
-    attributed = found.select(*LOAD, F.coalesce("seen", "earlier").alias("seen"))
-    others = rows.where("is_load").where(F.col(KEY).isNull() | F.col("time").isNull()).select(*LOAD, "seen")
-    return attributed.unionByName(others).select(*LOAD, "seen.campaign", "seen.seen_at")
+    within = Window.partitionBy("part").orderBy("time", "is_load").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(f"part.{KEY}").orderBy("part.day").rowsBetween(Window.unboundedPreceding, -1)
+    days = placed.groupBy("part").agg(F.max("seen").alias("latest")).select("part", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
+    found = placed.withColumn("seen", F.last("seen", ignorenulls=True).over(within)).where("is_load").join(days, "part", "left")
+    return found.withColumn("seen", F.when(F.col("time").isNotNull(), F.coalesce("seen", "earlier"))).select(*LOAD, "seen.campaign", "seen.seen_at")

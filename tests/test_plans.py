@@ -65,3 +65,10 @@ def test_path_search_reads_each_event_once(spark, sf0001):
     # A frame bounded on both sides is read anew for every event, which a very active user makes quadratic.
     plan = plan_of(jobs.activation_paths(spark, sf0001), "simple")
     assert "RangeFrame, unboundedpreceding" in plan and not re.search(r"RangeFrame, -\d", plan)
+
+
+def test_attribution_parses_the_lines_once(spark, sf0001):
+    attributed = jobs.load_attribution(spark, sf0001)
+    attributed.collect()
+    final = attributed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 2
