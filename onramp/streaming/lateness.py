@@ -38,16 +38,18 @@ def _by_hour(events: DataFrame) -> DataFrame:
 
 
 def stream_late_event_monitor(
-    spark: SparkSession, landing: str, manifest: str, out: str, checkpoint: str, available_now: bool = True, wait: bool = True
+    spark: SparkSession, landing: str | DataFrame, manifest: str, out: str, checkpoint: str, available_now: bool = True, wait: bool = True
 ) -> StreamingQuery:
     """Publishes, per delivery hour, how many events came more than an hour after they happened.
 
-    `landing` receives delivery files and `manifest` their announcements, in either order. Every batch
+    `landing` receives delivery files and `manifest` their announcements, in either order; a stream of
+    (source_file, line) can stand in for the folder. Every batch
     writes the new row of each hour that it adds events to under `<out>/hours`, so an hour's row is complete
     as soon as its last file is there. A file belongs to the earliest of its announcements known by then. Any event
     with a readable time counts. A batch that is run again after a failure rewrites its own folders.
     """
-    lines = read_events(line_stream(spark, landing), "line", ("source_file",)).where(F.col("time").isNotNull())
+    arriving = landing if isinstance(landing, DataFrame) else line_stream(spark, landing)
+    lines = read_events(arriving, "line", ("source_file",)).where(F.col("time").isNotNull())
     # Announcements start a batch too, since events may be waiting for them.
     announced = spark.readStream.schema(EVENT_FILES).parquet(manifest).select("source_file", F.lit(None).cast("timestamp").alias("time"))
     hours, waiting = f"{out.rstrip('/')}/hours", f"{out.rstrip('/')}/waiting"

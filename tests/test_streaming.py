@@ -4,6 +4,7 @@ restart in between, against the batch answers over all lines."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -169,3 +170,18 @@ def test_counts_of_a_replayed_batch_are_not_added_twice(spark, monkeypatch):
     for batch_id in (0, 1, 1, 2, 2):
         stream._publish(spark, counts, f"{base}/weeks", batch_id, stream.WEEKS_SCHEMA, stream._reduce_weeks)
     assert [tuple(r) for r in stream._fold(spark, f"{base}/weeks", stream.WEEKS_SCHEMA, stream._reduce_weeks).collect()] == [("2024-41", 6, 6, 3)]
+
+
+def files_per_day(spark, monkeypatch, start):
+    """Files of the one day that eight made-up deliveries bring, at one file a day."""
+    monkeypatch.setattr(stream, "FILES_PER_DAY", 1)
+    base = tempfile.mkdtemp(prefix="onramp-stream-")
+    event = '{"event":"app_loaded","timestamp":"2024-10-07T1%d:00:00Z","initiator_id":%d}'
+    land(spark, {f"raw/{i}.jsonl": [event % (i, i)] for i in range(8)}, f"{base}/landing")
+    start(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
+    assert stream.read_split_sink(spark, f"{base}/out").count() == 8
+    return len(list(Path(f"{base}/out").rglob("part-*.parquet")))
+
+
+def test_split_stream_writes_files_by_day_not_by_task(spark, monkeypatch):
+    assert files_per_day(spark, monkeypatch, stream.stream_split_events) == 1
