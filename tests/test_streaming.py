@@ -185,3 +185,7 @@ def files_per_day(spark, monkeypatch, start):
 
 def test_split_stream_writes_files_by_day_not_by_task(spark, monkeypatch):
     assert files_per_day(spark, monkeypatch, stream.stream_split_events) == 1
+
+
+def test_dedup_stream_writes_files_by_day_not_by_task(spark, monkeypatch):
+    assert files_per_day(spark, monkeypatch, stream.stream_dedup_events) == 1
