@@ -17,7 +17,7 @@ from onramp.operators.conversion import KEY
 from onramp.operators.split import split_events
 from onramp.sources.schemas import APP_LOADED, EVENT_FILES, REGISTRATIONS, USER_REGISTRATION
 from onramp.sources.tables import read_table_or_empty
-from onramp.streaming.jobs import _fold, _publish, _run, _writer
+from onramp.streaming.jobs import FILES_PER_DAY, _fold, _publish, _run, _writer
 from onramp.streaming.sources import line_stream
 
 WAIT_MICROS = 7 * 86_400_000_000
@@ -84,7 +84,8 @@ def stream_signup_reminders(
             clock = _fold(spark, f"{root}/clock", CLOCK, _last_clock, batch_id + 1).first()[0]
             changed = batch.where(f"{KEY} is not null and first_registration is not null").withColumn("version", F.lit(batch_id).cast("long"))
             waiting = changed.select(*_names(USER), F.explode("days").alias("day")).withColumn("batch_id", F.col("version"))
-            writer = waiting.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Dealt out by day, or every task would write a file for every day.
+            writer = waiting.repartition("day", F.pmod(F.col(KEY), F.lit(FILES_PER_DAY))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("day", "batch_id").parquet(f"{root}/waiting")
             passed = _passed(spark, f"{root}/waiting", before, clock, batch_id)
             due = changed.select(*_names(USER)).unionByName(passed).where(_due_micros() <= F.lit(clock))
