@@ -202,36 +202,35 @@ def top_app_loaders(app_loads: DataFrame, n: int = 10) -> DataFrame:
 
 
 def user_activity_summary(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:
-    """One profile row per known non-NULL id of either table."""
-    regs = (
-        registrations.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.count(F.lit(1)).alias("registrations"), F.min("time").alias("first_registration"))
-    )
-    # One row per user, day and device first, so that the distinct counts see few rows.
-    loads = (
-        app_loads.where(F.col(KEY).isNotNull())
-        .groupBy(KEY, utc_date("time").alias("day"), "device_type")
-        .agg(F.count(F.lit(1)).alias("loads"), F.min("time").alias("first_load"), F.max("time").alias("last_load"))
-        .groupBy(KEY)
-        .agg(
-            F.sum("loads").alias("loads"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-            F.count_distinct("day").alias("active_days"),
-            F.count_distinct("device_type").alias("devices"),
-        )
-    )
-    both = regs.join(loads, KEY, "full_outer")
-    return both.select(
-        KEY,
-        F.coalesce("registrations", F.lit(0)).alias("registrations"),
-        F.coalesce("loads", F.lit(0)).alias("loads"),
-        "first_registration",
-        "first_load",
-        "last_load",
-        F.coalesce("active_days", F.lit(0)).alias("active_days"),
-        F.coalesce("devices", F.lit(0)).alias("devices"),
+    """One profile row per known non-NULL id of either table.
+
+    Devices and days are told apart one after the other, since counting both at
+    once would hold every load several times. What they and the registrations
+    tell of a user is then added up.
+    """
+    loads = app_loads.where(F.col(KEY).isNotNull())
+    by_device = loads.groupBy(KEY, "device_type").agg(
+        F.count(F.lit(1)).alias("loads"), F.min("time").alias("first_load"), F.max("time").alias("last_load")
+    )
+    days = loads.select(KEY, utc_date("time").alias("day")).distinct()
+    known = registrations.where(F.col(KEY).isNotNull())
+    parts = (
+        known.select(KEY, F.lit(1).alias("registrations"), F.col("time").alias("first_registration"))
+        .unionByName(by_device.withColumn("devices", F.col("device_type").isNotNull().cast("int")).drop("device_type"), allowMissingColumns=True)
+        .unionByName(days.select(KEY, F.col("day").isNotNull().cast("int").alias("active_days")), allowMissingColumns=True)
+    )
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+
+    return parts.groupBy(KEY).agg(
+        total("registrations"),
+        total("loads"),
+        F.min("first_registration").alias("first_registration"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
+        total("active_days"),
+        total("devices"),
     )
 
 

@@ -72,3 +72,7 @@ def test_attribution_parses_the_lines_once(spark, sf0001):
     attributed.collect()
     final = attributed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan parquet") == 2
+
+
+def test_activity_summary_does_not_multiply_loads(spark, sf0001):
+    assert "Expand" not in plan_of(jobs.user_activity_summary(spark, sf0001), "simple")
