@@ -15,6 +15,8 @@ from onramp.functions import day_label, utc_date, week_label
 from onramp.sources.schemas import APP_LOADS, REGISTRATIONS
 
 KEY = "initiator_id"
+# Rows that one task groups by all of their columns; bounds its memory.
+ROWS_PER_TASK = 500_000
 
 
 def tagged_union(registrations: DataFrame, app_loads: DataFrame) -> DataFrame:
@@ -69,9 +71,13 @@ def table_quality_profile(registrations: DataFrame, app_loads: DataFrame) -> Dat
     rows whose day label is not the UTC date of their time, NULL attributes.
 
     Exact repeats are counted by first grouping identical rows (NULL equal to
-    NULL); the profile then aggregates those groups, all in one plan.
+    NULL); the profile then aggregates those groups. Few rows are identical, so
+    a task's memory follows its rows: they are counted first and dealt out to
+    as many tasks as they need.
     """
     tables = tagged_union(registrations, app_loads)
+    tasks = max(tables.sparkSession.sparkContext.defaultParallelism, -(-tables.count() // ROWS_PER_TASK))
+    tables = tables.repartition(tasks, *tables.columns)
     attr = F.when(F.col("table_name") == REGISTRATIONS, F.col("channel")).otherwise(F.col("device_type"))
     groups = tables.groupBy(*tables.columns).agg(F.count(F.lit(1)).alias("n"))
     mislabelled = (

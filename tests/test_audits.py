@@ -3,6 +3,7 @@ JSON readers' tolerance of bad input."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from onramp.operators import audit
@@ -19,6 +20,15 @@ def test_duplicates_never_report_null_ids(spark):
     assert got == {1: 2, 2: 2}
 
 
+def test_quality_profile_groups_few_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 1)
+    profile = audit.table_quality_profile(registrations(spark, REGS), app_loads(spark, LOADS))
+    got = {r.table_name: (r.rows, r.null_ids, r.distinct_ids, r.repeated_rows, r.null_attributes) for r in profile.collect()}
+    assert got == {"user_registration": (7, 2, 3, 1, 3), "app_loaded": (6, 1, 3, 0, 0)}
+    # Identical rows are grouped where the rows were dealt out to, one task for each of the 13.
+    assert re.search(r"hashpartitioning\(table_name.*, 13\), REPARTITION_BY_NUM", profile._jdf.queryExecution().executedPlan().toString())
+
+
 def test_key_audit_counts_null_as_one_id(spark):
     row = audit.registration_key_audit(registrations(spark, REGS)).first()
     assert (row.rows, row.distinct_ids) == (7, 4)
