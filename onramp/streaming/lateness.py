@@ -49,7 +49,7 @@ def stream_late_event_monitor(
     with a readable time counts. A batch that is run again after a failure rewrites its own folders.
     """
     arriving = landing if isinstance(landing, DataFrame) else line_stream(spark, landing)
-    lines = read_events(arriving, "line", ("source_file",)).where(F.col("time").isNotNull())
+    lines = read_events(arriving, "line", ("source_file",), ("time",)).where(F.col("time").isNotNull())
     # Announcements start a batch too, since events may be waiting for them.
     announced = spark.readStream.schema(EVENT_FILES).parquet(manifest).select("source_file", F.lit(None).cast("timestamp").alias("time"))
     hours, waiting = f"{out.rstrip('/')}/hours", f"{out.rstrip('/')}/waiting"
@@ -60,14 +60,16 @@ def stream_late_event_monitor(
         earlier = _read_batches(spark, waiting, WAITING, batch_id, after_batch=batch_id - 2)
         events = arrived.unionByName(earlier).join(delivered, "source_file", "left").persist()
         try:
+            # This reads each event once and so fills the cache. The hours read them twice at the same time,
+            # which would parse every line twice if they came first.
+            unknown = events.where(F.col("delivered_at").isNull()).groupBy("source_file", "time").agg(F.sum("events").alias("events"))
+            _write_batch(unknown, waiting, batch_id)
             added = _by_hour(events.where(F.col("delivered_at").isNotNull()))
             before = _fold(spark, hours, HOUR, _newest, batch_id).join(added.select("delivery_hour"), "delivery_hour", "left_semi")
             rows = before.unionByName(added).groupBy("delivery_hour").agg(
                 F.sum("events").alias("events"), F.sum("late_events").alias("late_events"), F.min("oldest_event").alias("oldest_event")
             )
             _publish(spark, rows, hours, batch_id, HOUR, _newest)
-            unknown = events.where(F.col("delivered_at").isNull()).groupBy("source_file", "time").agg(F.sum("events").alias("events"))
-            _write_batch(unknown, waiting, batch_id)
         finally:
             events.unpersist()
 

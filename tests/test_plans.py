@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from onramp.operators.split import read_events, split_events
 from onramp.plans import jobs
+from tests.helpers import lines
 
 # Jobs whose plans must hold no Python evaluation and no single-partition exchange.
 CORE = [
@@ -61,6 +63,14 @@ def test_each_line_is_parsed_in_one_projection(spark, sf0001):
         assert len(nodes) == 1 and ("Project" in nodes[0].splitlines()[0]), name
 
 
+def test_only_the_named_fields_of_a_line_are_read(spark):
+    delivered = lines(spark, ['{"event":"registered","timestamp":"2024-10-07T10:00:00Z","initiator_id":1}'])
+    times, split = read_events(delivered, fields=("time",)), split_events(delivered)
+    assert times.columns == ["time"] and times.count() == 1
+    assert "$.initiator_id" not in plan_of(times, "extended") and "$.timestamp" in plan_of(times, "extended")
+    assert "$.campaign" not in plan_of(split, "extended")
+
+
 def test_path_search_reads_each_event_once(spark, sf0001):
     # A frame bounded on both sides is read anew for every event, which a very active user makes quadratic.
     plan = plan_of(jobs.activation_paths(spark, sf0001), "simple")
