@@ -91,9 +91,18 @@ class Alignment:
     b_group: np.ndarray
 
 
-def _offsets(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = lists.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
-    return lists.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]], offsets - offsets[0]
+def packed(ids: list[np.ndarray], count: int) -> pa.BinaryArray:
+    """Each document's ids as bytes, as few per id as `count` different ones need. Spark hands
+    thousands of documents on at a time, and lists of integers would take at least twice the memory."""
+    return pa.array([one.astype(np.min_scalar_type(count)).tobytes() for one in ids], pa.binary())
+
+
+def unpacked(column: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents, one document after the other, and the first of each, with the end."""
+    kind, column = np.min_scalar_type(count), column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    ids = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view(kind)
+    return ids.astype(np.int32), (ends - ends[0]) // kind.itemsize
 
 
 def align(a: np.ndarray, a_firsts: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray) -> Alignment:
@@ -165,7 +174,7 @@ class TokenAlignment:
         self.sizes = both.a_sizes, both.b_sizes
 
     def encoded(self, docs: DataFrame) -> DataFrame:
-        files = self.files
+        files, counts = self.files, [len(sizes) for sizes in self.sizes]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = vocabularies(*files.value)
@@ -173,13 +182,10 @@ class TokenAlignment:
                 for first in range(0, len(batch), ROWS):
                     part = batch.slice(first, ROWS)
                     ids = [both.encode(t.as_py()) for t in part.column("text")]
-                    lists = []
-                    for one in zip(*ids, strict=True):
-                        offsets = pa.array(np.cumsum([0, *map(len, one)], dtype=np.int32))
-                        lists.append(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(one))))
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], names=["doc_id", "a", "b"])
+                    columns = map(packed, zip(*ids, strict=True), counts)
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "a", "b"])
 
-        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, a array<int>, b array<int>")
+        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, a binary, b binary")
 
     def link_counts(self, encoded: DataFrame) -> DataFrame:
         """(pair, n): links per pair, added up over HELD links at a time."""
@@ -194,8 +200,8 @@ class TokenAlignment:
             for batch in batches:
                 for first in range(0, len(batch), ROWS):
                     part = batch.slice(first, ROWS)
-                    a, a_firsts = _offsets(part.column("a"))
-                    held.append(align(a, a_firsts, a_sizes, _offsets(part.column("b"))[0], b_sizes).pairs)
+                    a, a_firsts = unpacked(part.column("a"), len(a_sizes))
+                    held.append(align(a, a_firsts, a_sizes, unpacked(part.column("b"), len(b_sizes))[0], b_sizes).pairs)
                     if sum(map(len, held)) > HELD:
                         yield counted(held)
                         held = []
@@ -203,8 +209,9 @@ class TokenAlignment:
 
         return encoded.select("a", "b").mapInArrow(run, "pair long, n long")
 
-    def with_counts(self, encoded: DataFrame, counts: LinkCounts) -> DataFrame:
-        """Adds the links found in `counts` to n_best and count_sum, and describes the alignment."""
+    def with_counts(self, encoded: DataFrame, counts: LinkCounts, last: bool) -> DataFrame:
+        """Adds the links found in `counts` to n_best and count_sum, and describes the alignment.
+        The ids stay packed until the `last` counts are looked up."""
         shared, (a_sizes, b_sizes) = self.context.broadcast(counts), self.sizes
         numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -213,17 +220,19 @@ class TokenAlignment:
             for batch in batches:
                 for first in range(0, len(batch), ROWS):
                     part = batch.slice(first, ROWS)
-                    (a, a_firsts), (b, b_firsts) = _offsets(part.column("a")), _offsets(part.column("b"))
+                    (a, a_firsts), (b, b_firsts) = unpacked(part.column("a"), len(a_sizes)), unpacked(part.column("b"), len(b_sizes))
                     found = align(a, a_firsts, a_sizes, b, b_sizes)
                     n, best = shared.value.look_up(found.pairs)
                     before = [part.column(c).to_numpy() for c in ("n_best", "count_sum")]
                     columns = [np.diff(a_firsts), np.diff(b_firsts), np.diff(found.groups), np.diff(found.links), before[0] + _sums(best, found.links), before[1] + _sums(n, found.links)]
                     groups = pa.array(written.texts(a, b, found), pa.string())
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("a"), part.column("b"), *map(pa.array, columns), groups], names=["doc_id", "a", "b", *numbers, "groups"]
-                    )
+                    ids = [part.column("a"), part.column("b")]
+                    if last:
+                        ids = [pa.ListArray.from_arrays(firsts.astype(np.int32), one) for one, firsts in ((a, a_firsts), (b, b_firsts))]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), *ids, *map(pa.array, columns), groups], names=["doc_id", "a", "b", *numbers, "groups"])
 
-        return encoded.mapInArrow(run, f"doc_id long, a array<int>, b array<int>, {', '.join(f'{n} long' for n in numbers)}, groups string")
+        kind = "array<int>" if last else "binary"
+        return encoded.mapInArrow(run, f"doc_id long, a {kind}, b {kind}, {', '.join(f'{n} long' for n in numbers)}, groups string")
 
 
 def _added(vectors: DataFrame) -> DataFrame:
@@ -307,7 +316,7 @@ def aligned_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes, limit: int
     for i, (first, last) in enumerate(ranges):
         part = links.where(b_id.between(first, last))
         pairs = part.select("pair").distinct().toArrow().column("pair").to_numpy()
-        rows = steps.with_counts(rows, summed_counts(part, pairs, len(steps.sizes[1])))
+        rows = steps.with_counts(rows, summed_counts(part, pairs, len(steps.sizes[1])), last=i == len(ranges) - 1)
         if i < len(ranges) - 1:
             rows = stored(rows.select("doc_id", "a", "b", "n_best", "count_sum"), "looked-up-links")
     return rows

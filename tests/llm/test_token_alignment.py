@@ -10,7 +10,7 @@ import sentencepiece
 import tokenizers
 
 from onramp.llm.perfect_hash import PerfectHash
-from onramp.llm.token_alignment import aligned_tokens, b_ranges, byte_letters
+from onramp.llm.token_alignment import aligned_tokens, b_ranges, byte_letters, packed, unpacked
 
 TEXTS = [
     # Made up for the test.
@@ -97,3 +97,14 @@ def test_perfect_hash_numbers_each_key_once():
 
 def test_ranges_hold_no_more_than_the_limit():
     assert b_ranges({1: 3, 2: 3, 5: 9, 6: 1}, 6) == [(1, 2), (5, 5), (6, 6)]
+
+
+@pytest.mark.parametrize(("count", "width"), [(50_000, 2), (100_000, 4)])
+def test_packed_ids_take_few_bytes_and_come_back(count, width):
+    docs = [np.array(ids, np.int32) for ids in ([7, count - 1], [], [0, 300, 5])]
+    column = packed(docs, count)
+    assert [len(one) for one in column.to_pylist()] == [2 * width, 0, 3 * width]
+    ids, firsts = unpacked(column, count)
+    assert (ids.tolist(), firsts.tolist()) == ([7, count - 1, 0, 300, 5], [0, 2, 2, 5])
+    ids, firsts = unpacked(column.slice(1, 1), count)
+    assert (ids.tolist(), firsts.tolist()) == ([], [0, 0])
