@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from onramp.operators import lines as line_ops
-from onramp.operators.split import read_events, split_events
+from onramp.operators.split import event_times, read_events, split_events
+from tests.compare import assert_same_rows
 from tests.helpers import lines
 
 ID = 9007199254740993  # 2**53 + 1: a double can't hold it
@@ -139,3 +140,12 @@ def test_day_of_the_last_microsecond(spark):
 
     last = spark.sql("SELECT timestamp'9999-12-31 23:59:59.999999' AS t, timestamp'1969-12-31 23:59:59.999999' AS u")
     assert tuple(last.select(day_label("t"), day_label("u")).first()) == ("9999-12-31", "1969-12-31")
+
+
+def test_event_times_are_those_of_the_split_rows(spark):
+    unkept = '{"event":"page_viewed","timestamp":"2025-07-01T00:00:00Z","initiator_id":77}'  # made up, too
+    delivered = lines(spark, [*SAMPLE, unkept])
+    expected = split_events(delivered).select("table_name", "time", "initiator_id")
+    got = event_times(delivered)
+    assert got.columns == expected.columns
+    assert_same_rows(got.collect(), expected.collect())

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from onramp.operators.split import read_events, split_events
+from onramp.operators.split import event_times, read_events, split_events
 from onramp.plans import jobs
 from tests.helpers import lines
 
@@ -71,6 +71,15 @@ def test_only_the_named_fields_of_a_line_are_read(spark):
     assert "$.campaign" not in plan_of(split, "extended")
 
 
+def test_event_times_read_no_field_but_the_name_of_other_events(spark):
+    delivered = lines(spark, ['{"event":"page_viewed","timestamp":"2024-10-07T10:00:00Z","initiator_id":1}'])
+    nodes = plan_of(event_times(delivered)).split("\n\n")
+    assert sum("parseJson" in n for n in nodes) == 1
+    # The time and the id are read after the node that leaves other events out.
+    assert not any("parseJson" in n and ("$.timestamp" in n or "$.initiator_id" in n) for n in nodes)
+    assert "$.channel" not in "".join(nodes) and "$.timestamp" in "".join(nodes)
+
+
 def test_path_search_reads_each_event_once(spark, sf0001):
     # A frame bounded on both sides is read anew for every event, which a very active user makes quadratic.
     plan = plan_of(jobs.activation_paths(spark, sf0001), "simple")
