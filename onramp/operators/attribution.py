@@ -20,8 +20,8 @@ def load_attribution(app_loads: DataFrame, lines: DataFrame) -> DataFrame:
     time or a sighting get NULLs.
 
     The search for the latest sighting runs per user and day; what a day starts with comes from one
-    row per user and earlier day. So the rows of a very active user are spread over tasks. Loads and
-    sightings come from one pass over the lines.
+    row per user and earlier day. So the rows of a very active user are spread over tasks. Only days with
+    something to start with go back to the loads. Loads and sightings come from one pass over the lines.
     """
     is_load, no_text = F.lit(True).alias("is_load"), F.lit(None).cast("string")
     load = F.when(F.col("event") == APP_LOADED, F.struct(*LOAD, is_load, no_text.alias("campaign")))
@@ -31,11 +31,14 @@ def load_attribution(app_loads: DataFrame, lines: DataFrame) -> DataFrame:
     rows = app_loads.select(*LOAD, is_load, no_text.alias("campaign")).unionByName(delivered)
     rows = rows.groupBy(*LOAD, "is_load").agg(F.min("campaign").alias("campaign"))
     seen = F.when(~F.col("is_load"), F.struct(F.col("time").alias("seen_at"), "campaign"))
-    # A struct is never NULL itself, so loads without an id or a time stay in the join; no sighting shares their part.
-    placed = rows.select(*LOAD, "is_load", seen.alias("seen"), F.struct(KEY, utc_date("time").alias("day")).alias("part"))
-    # Sightings sort before loads of the same time.
+    # A struct is never NULL itself, so no row is filtered out ahead of the join and both of its sides share the shuffle above.
+    day = utc_date("time").alias("day")
+    part = F.struct(KEY, day)
+    before = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(KEY, day).agg(F.max(seen).alias("latest")).withColumn("earlier", F.last("latest", ignorenulls=True).over(before))
+    days = days.where(F.col("earlier").isNotNull()).select(F.struct(KEY, "day").alias("part"), "earlier")
+    # Only plain columns are shuffled; what the search needs is derived from them afterwards. Sightings sort before loads of the same time.
+    placed = rows.repartition(part).select(part.alias("part"), "time", "device_type", "is_load", seen.alias("seen"))
     within = Window.partitionBy("part").orderBy("time", "is_load").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(f"part.{KEY}").orderBy("part.day").rowsBetween(Window.unboundedPreceding, -1)
-    days = placed.groupBy("part").agg(F.max("seen").alias("latest")).select("part", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
     found = placed.withColumn("seen", F.last("seen", ignorenulls=True).over(within)).where("is_load").join(days, "part", "left")
-    return found.withColumn("seen", F.when(F.col("time").isNotNull(), F.coalesce("seen", "earlier"))).select(*LOAD, "seen.campaign", "seen.seen_at")
+    return found.withColumn("seen", F.coalesce("seen", "earlier")).select(f"part.{KEY}", "time", "device_type", "seen.campaign", "seen.seen_at")

@@ -93,5 +93,14 @@ def test_attribution_parses_the_lines_once(spark, sf0001):
     assert final.count("FileScan parquet") == 2
 
 
+def test_attribution_shuffles_plain_columns_and_days_with_a_start(spark, sf0001):
+    plan = plan_of(jobs.load_attribution(spark, sf0001), "simple").splitlines()
+    below = [i for i, line in enumerate(plan) if "Window [last(seen" in line]
+    search = plan[below[0] : below[0] + 4]
+    # What the search needs is derived after the shuffle, and only days that start with a sighting join it.
+    assert "Project" in search[2] and "Exchange" in search[3]
+    assert any("Filter isnotnull(earlier" in line for line in plan)
+
+
 def test_activity_summary_does_not_multiply_loads(spark, sf0001):
     assert "Expand" not in plan_of(jobs.user_activity_summary(spark, sf0001), "simple")

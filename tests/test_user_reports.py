@@ -54,6 +54,17 @@ def test_each_load_gets_the_latest_campaign_before_it(events, tables):
     assert {(r.initiator_id, r.time and str(r.time), r.campaign, r.seen_at and str(r.seen_at)) for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_loads_without_an_id_or_a_time_stay_once_and_unattributed(spark):
+    loads = app_loads(spark, [(None, None), (None, None), (None, "2024-01-03"), (1, None, None), (1, "2024-01-03"), (1, "2024-01-03"), (2, "2024-01-01")])
+    seen = '{"event":"page_viewed","campaign":"%s"%s}'
+    day = ',"timestamp":"2024-01-02T00:00:00Z"'
+    texts = [seen % ("b", day + ',"initiator_id":1'), seen % ("a", day + ',"initiator_id":1'), seen % ("x", day), seen % ("y", ',"initiator_id":1'), seen % ("z", day + ',"initiator_id":2')]
+    rows = load_attribution(loads, lines(spark, texts)).collect()
+    assert sorted(str((r.initiator_id, r.time and r.time.day, r.device_type, r.campaign, r.seen_at and r.seen_at.day)) for r in rows) == sorted(
+        map(str, [(None, None, "desktop", None, None), (None, 3, "desktop", None, None), (1, None, None, None, None), (1, 3, "desktop", "a", 2), (2, 1, "desktop", None, None)])
+    )
+
+
 def test_paths_equal_a_plain_search(events, tables):
     path = (("registered", 0), ("app_loaded", 2), ("app_loaded", 1), ("board_opened", 3))
     expected = {}
